@@ -212,3 +212,37 @@ def least_engaged_latest_week(features: DataFrame) -> DataFrame:
     )
     ranked = with_position(latest, ["engagement_score", "student_id"], name="_pos")
     return ranked.withColumn("rank", (F.col("_pos") + 1).cast("int")).drop("_pos")
+
+
+def source_feature_table(panel: DataFrame, students: DataFrame) -> DataFrame:
+    """Feature table of a weekly panel from an outside source, whose label is already known.
+
+    ``panel`` has the weekly columns and ``label_dropout``; ``students`` the
+    student records of the same source. Trends and deltas are those of
+    ``build_feature_table``; attributes of students without a record take the
+    defaults of ``STUDENT_DEFAULTS``, and the source has no distance or
+    dropout date.
+    """
+    s = students.select(
+        "student_id",
+        *[F.col(c).alias(f"_s_{c}") for c in ["cohort_id", "entry_grade", "has_job", "scholarship", "age", "gender", "status"]],
+    )
+    j = add_rolling_features(panel).join(s, "student_id", "left")
+    d = STUDENT_DEFAULTS
+    out = j.select(
+        *WEEKLY_COLUMNS,
+        *[f"{c}_trend4" for c in CORE_MEASURES],
+        *[f"{c}_delta" for c in CORE_MEASURES],
+        F.coalesce(F.col("_s_cohort_id").cast("int"), F.lit(d["cohort_id"])).alias("cohort_id"),
+        F.coalesce(F.col("_s_entry_grade").cast("double"), F.lit(d["entry_grade"])).alias("entry_grade"),
+        F.coalesce(F.col("_s_has_job").cast("int"), F.lit(d["has_job"])).alias("has_job"),
+        F.coalesce(F.col("_s_scholarship").cast("int"), F.lit(d["scholarship"])).alias("scholarship"),
+        F.lit(d["distance_km"]).cast("double").alias("distance_km"),
+        F.coalesce(F.col("_s_age").cast("int"), F.lit(d["age"])).alias("age"),
+        F.col("_s_gender").alias("gender"),
+        F.col("_s_status").alias("status"),
+        F.lit(None).cast("date").alias("dropout_date"),
+        F.col("label_dropout").cast("int").alias("label_dropout"),
+        gender_code("_s_gender").alias("gender_enc"),
+    )
+    return out.select(*FEATURE_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from edupulse.functions.expressions import age_group as age_group_expr
 from edupulse.operators import alerts as al
+from edupulse.operators import forecast_store as fs
 from edupulse.operators import predictions as pr
 from edupulse.operators import reports as rp
 from edupulse.operators.features import last_known_values
@@ -167,3 +168,39 @@ def cohort_series(spark: SparkSession, source_dir: str, scored_only: bool = True
 
 def approx_weekly_active_students(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.active_students_by_week(clean_events(spark, source_dir))
+
+
+def replace_cohort_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fs.replace_cohort_forecasts(_t(spark, source_dir, "forecast_runs"))
+
+
+def run_replace_cohort_forecasts(spark: SparkSession, source_dir: str, store_path: str) -> DataFrame:
+    """Write the forecast store after all runs to ``store_path``, a new location, and read it back."""
+    write_parquet_table(replace_cohort_forecasts(spark, source_dir), store_path, sort_within=["cohort_id", "metric"])
+    return spark.read.parquet(store_path)
+
+
+def list_forecasts(
+    spark: SparkSession, source_dir: str, cohort_id: int | None = None, metric: str | None = None,
+    future_only: bool = True,
+) -> DataFrame:
+    return fs.list_forecasts(replace_cohort_forecasts(spark, source_dir), cohort_id, metric, future_only)
+
+
+def forecast_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fs.forecast_timeline(cohort_series(spark, source_dir, scored_only=False),
+                                replace_cohort_forecasts(spark, source_dir))
+
+
+def student_overview(spark: SparkSession, source_dir: str, clusters: DataFrame) -> DataFrame:
+    """Students with the given cluster assignment and their latest prediction."""
+    return rp.student_overview(_t(spark, source_dir, "students"), latest_prediction(spark, source_dir), clusters)
+
+
+def mean_risk_by_attribute(spark: SparkSession, source_dir: str, clusters: DataFrame | None = None) -> DataFrame:
+    """Mean latest dropout probability by gender and by scholarship; clusters do not affect it."""
+    students = _t(spark, source_dir, "students")
+    if clusters is None:
+        clusters = students.select("student_id", F.lit(None).cast("int").alias("cluster_id"),
+                                   F.lit(None).cast("string").alias("cluster_name"))
+    return rp.mean_risk_by_attribute(student_overview(spark, source_dir, clusters))
