@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from edupulse.operators import recommendations as rc
 from edupulse.operators import segments as sg
 from edupulse.plans.feature_jobs import weekly_features
+from edupulse.session import cut_lineage
 from edupulse.sources.tables import write_parquet_table
 
 SEED = 42
@@ -23,8 +24,8 @@ def student_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cluster_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Standardized student profiles, the points of the segmentation."""
-    return sg.standardize_points(student_profile(spark, source_dir))
+    """Standardized student profiles, the points of the segmentation, materialised for repeated fits."""
+    return cut_lineage(sg.standardize_points(student_profile(spark, source_dir)))
 
 
 def name_clusters(spark: SparkSession, source_dir: str, labels: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def recommend(spark: SparkSession, source_dir: str, labels: DataFrame) -> DataFr
 def core_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Standardized per-student means of the four core measures."""
     profile = sg.student_profile(weekly_features(spark, source_dir), sg.CORE_FEATURES)
-    return sg.standardize_points(profile, sg.CORE_FEATURES)
+    return cut_lineage(sg.standardize_points(profile, sg.CORE_FEATURES))
 
 
 def assign_clusters(spark: SparkSession, source_dir: str, k: int = 4, restarts: int = 10) -> DataFrame:
@@ -89,24 +90,24 @@ def select_k(spark: SparkSession, source_dir: str) -> DataFrame:
     return sg.select_k(cluster_points(spark, source_dir), range(2, 7), 10, SEED)
 
 
-def _chosen_k(spark: SparkSession, source_dir: str, k: int) -> int:
+def _chosen_k(points: DataFrame, k: int) -> int:
     if k:
         return k
-    best = select_k(spark, source_dir).filter(F.col("is_best")).first()  # one row
+    best = sg.select_k(points, range(2, 7), 10, SEED).filter(F.col("is_best")).first()  # one row
     return int(best["k"]) if best else 2
 
 
 def cluster_students(spark: SparkSession, source_dir: str, k: int = 0, restarts: int = 20) -> DataFrame:
     """k-means segments of the standardized profiles, k chosen by silhouette when 0."""
     points = cluster_points(spark, source_dir)
-    labels, _, _, _ = sg.segment(points, _chosen_k(spark, source_dir, k), restarts, SEED)
+    labels, _, _, _ = sg.segment(points, _chosen_k(points, k), restarts, SEED)
     return labels
 
 
 def run_cluster_students(spark: SparkSession, source_dir: str, model_dir: str, k: int = 0) -> DataFrame:
     """Segment students and save the model: centroids with names, k and inertia, and feature importance."""
     points = cluster_points(spark, source_dir)
-    k = _chosen_k(spark, source_dir, k)
+    k = _chosen_k(points, k)
     labels, names, centers, inertia = sg.segment(points, k, 20, SEED)
     rows = [(i, centers[i], float(inertia), int(k)) for i in range(len(centers))]
     model = spark.createDataFrame(rows, "cluster_id int, centroid array<double>, inertia double, k int")
@@ -141,7 +142,7 @@ def recommend_all(spark: SparkSession, source_dir: str, scope: str = "all") -> D
     outs = []
     for rows in groups:
         profile = sg.student_profile(rows, sg.CORE_FEATURES)
-        labels, names, _, _ = sg.segment(sg.standardize_points(profile, sg.CORE_FEATURES), 4, 10, SEED,
+        labels, names, _, _ = sg.segment(cut_lineage(sg.standardize_points(profile, sg.CORE_FEATURES)), 4, 10, SEED,
                                          sg.CORE_FEATURES)
         attached = sg.attach_clusters(rows, labels.select("student_id", "cluster_id"), names)
         recs = rc.recommend(attached, rows).join(names.select("cluster_id", "cluster_name"), "cluster_id", "left")
