@@ -204,3 +204,30 @@ def mean_risk_by_attribute(spark: SparkSession, source_dir: str, clusters: DataF
         clusters = students.select("student_id", F.lit(None).cast("int").alias("cluster_id"),
                                    F.lit(None).cast("string").alias("cluster_name"))
     return rp.mean_risk_by_attribute(student_overview(spark, source_dir, clusters))
+
+
+def audit_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule violations of the cohorts, students, events, predictions and alerts tables."""
+    from edupulse.operators.audit import audit_constraints as audit
+
+    names = ["cohorts", "students", "lms_events", "predictions", "alerts"]
+    return audit({n: _t(spark, source_dir, n) for n in names})
+
+
+def bulk_load_tables(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                     truncate: bool = False) -> DataFrame:
+    """Load cohorts, students and events into ``target_dir``.
+
+    Without a target, a new folder inside the session's checkpoint folder is
+    used, so repeated runs never write over each other or over their input.
+    """
+    import uuid
+
+    from edupulse.sources.bulk_load import bulk_load
+
+    if target_dir is None:
+        base = spark.sparkContext.getCheckpointDir()
+        if not base:
+            raise ValueError("give target_dir or set a checkpoint folder")
+        target_dir = f"{base.rstrip('/')}/bulk-load-{uuid.uuid4().hex}"
+    return bulk_load(spark, source_dir, target_dir, truncate)
