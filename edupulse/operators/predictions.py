@@ -57,14 +57,14 @@ def update_risk_scores(weekly: DataFrame, predictions: DataFrame, grace_days: in
     plus one per scoring run, never over pairs of rows. No row is added or
     removed.
     """
-    base_cols = weekly.columns
+    cols = [c for c in weekly.columns if c != "dropout_risk_score"]
+    # Weekly rows travel through the time line whole, so the weekly plan runs once.
     marks = weekly.select(
-        "student_id",
+        *cols,
         _midnight_utc(F.date_add(F.col("week_start"), grace_days)).alias("_t"),
         F.lit(0).alias("_kind"),
         F.lit(None).cast("long").alias("_pid"),
         F.lit(None).cast("double").alias("_prob"),
-        F.col("week_start").alias("_week"),
     )
     preds = predictions.filter(F.col("student_id").isNotNull() & F.col("predicted_at").isNotNull()).select(
         "student_id",
@@ -72,23 +72,18 @@ def update_risk_scores(weekly: DataFrame, predictions: DataFrame, grace_days: in
         F.lit(1).alias("_kind"),
         F.col("prediction_id").alias("_pid"),
         F.col("dropout_prob").cast("double").alias("_prob"),
-        F.lit(None).cast("date").alias("_week"),
     )
-    known = weekly.select(F.col("student_id").alias("_sid")).distinct()
-    preds = preds.join(known, preds["student_id"] == known["_sid"], "left_semi")
-    line = marks.unionByName(preds)
+    line = marks.unionByName(preds, allowMissingColumns=True)
     w = (
         Window.partitionBy("student_id")
         .orderBy("_t", "_kind", "_pid")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    scored = (
+    return (
         line.withColumn("_last", F.last(F.when(F.col("_kind") == 1, F.col("_prob")), ignorenulls=True).over(w))
         .filter(F.col("_kind") == 0)
-        .select("student_id", F.col("_week").alias("week_start"), F.col("_last").alias("dropout_risk_score"))
+        .select(*cols, F.col("_last").alias("dropout_risk_score"))
     )
-    cols = [c for c in base_cols if c != "dropout_risk_score"]
-    return weekly.select(*cols).join(scored, ["student_id", "week_start"], "left").select(*cols, "dropout_risk_score")
 
 
 ALERT_PREFIX = "Risque de décrochage "

@@ -1,6 +1,6 @@
 """Bulk loading of cohorts, students and events into the platform tables.
 
-Tables are loaded in reference order (cohorts before the students that
+Tables are loaded in dependency order (cohorts before the students that
 point at them, students before their events), each cast to its declared
 schema with every row as given: loading neither deduplicates nor
 validates; ``audit_constraints`` reports what breaks the rules.
