@@ -19,9 +19,25 @@ from edupulse.sources.tables import table_exists, table_path
 LOAD_ORDER = ["cohorts", "students", "lms_events"]
 
 
-def _cast(df: DataFrame, name: str) -> DataFrame:
+# Values given to columns an input lacks altogether; other absent columns are null.
+ABSENT_DEFAULTS = {"status": "enrolled", "has_job": False, "scholarship": False, "attempt_number": 0}
+NOW_COLUMNS = {"created_at", "updated_at"}
+
+
+def conform_table(df: DataFrame, name: str) -> DataFrame:
+    """Cast to the declared schema of ``name``; columns the input lacks get their default."""
     schema = TABLE_SCHEMAS[name]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    present = set(df.columns)
+    cols = []
+    for f in schema.fields:
+        if f.name in present:
+            value = F.col(f.name)
+        elif f.name in NOW_COLUMNS:
+            value = F.current_timestamp()
+        else:
+            value = F.lit(ABSENT_DEFAULTS.get(f.name))
+        cols.append(value.cast(f.dataType).alias(f.name))
+    return df.select(*cols)
 
 
 def bulk_load(spark: SparkSession, source_dir: str, target_dir: str, truncate: bool = False) -> DataFrame:
@@ -38,7 +54,7 @@ def bulk_load(spark: SparkSession, source_dir: str, target_dir: str, truncate: b
             continue
         target = os.path.join(target_dir, name)
         before = spark.read.parquet(target).count() if (not truncate and table_exists(spark, target)) else 0
-        rows = _cast(spark.read.parquet(src), name)
+        rows = conform_table(spark.read.parquet(src), name)
         rows.write.mode("overwrite" if truncate else "append").parquet(target)
         after = spark.read.parquet(target).count()
         loaded.append((name, after - before))

@@ -33,3 +33,24 @@ def test_bulk_load_skips_a_missing_input(spark, scratch_dir, tmp_path):
     spark.read.parquet(f"{data_dir('odd')}/cohorts.parquet").write.parquet(str(tmp_path / "cohorts.parquet"))
     out = jobs.bulk_load_tables(spark, str(tmp_path), scratch_dir).collect()
     assert [r.table_name for r in out] == ["cohorts"]
+
+
+def test_conform_table_fills_absent_columns(spark):
+    from edupulse.sources.bulk_load import conform_table
+
+    # A made-up student record without status, flags or timestamps.
+    df = spark.createDataFrame([(5, "a@b.c")], "student_id long, email string")
+    row = conform_table(df, "students").first()
+    assert row.status == "enrolled" and row.has_job is False and row.scholarship is False
+    assert row.created_at is not None and row.cohort_id is None
+
+
+def test_load_source_gives_events_for_each_source(spark):
+    from edupulse.plans import source_jobs
+
+    folder = data_dir("odd")
+    for source in ["platform", "uci", "oulad"]:
+        events, students = source_jobs.load_source(spark, folder, source)
+        assert events.count() > 0 and students.count() > 0
+    with pytest.raises(ValueError):
+        source_jobs.load_source(spark, folder, "elsewhere")
