@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_frames_match, data_dir, duck
+from helpers import assert_frames_match, data_dir, duck
 from edupulse.operators.audit_sql import AUDIT_CONSTRAINTS_SQL
 from edupulse.plans import report_jobs as jobs
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_match, data_dir, duck
+from helpers import assert_frames_match, data_dir, duck
 from edupulse.operators import features_sql as sql
 from edupulse.plans import feature_jobs as jobs
 

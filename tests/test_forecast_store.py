@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_match, data_dir, duck
+from helpers import assert_frames_match, data_dir, duck
 from edupulse.operators import forecast_store as fs
 from edupulse.operators import forecast_store_sql as sql
 from edupulse.operators import reports_sql

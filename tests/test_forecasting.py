@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_match, data_dir, duck, spark_rows
+from helpers import assert_frames_match, data_dir, duck, spark_rows
 from edupulse.operators import forecasting as fc
 from edupulse.operators.forecasting_sql import PREPARE_SERIES_SQL
 from edupulse.plans import forecast_jobs as jobs

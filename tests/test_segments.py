@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_match, data_dir, duck, spark_rows
+from helpers import assert_frames_match, data_dir, duck, spark_rows
 from edupulse.operators import model_prep_sql, segments_sql
 from edupulse.operators import segments as sg
 from edupulse.plans import model_jobs, segment_jobs
