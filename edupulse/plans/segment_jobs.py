@@ -146,10 +146,11 @@ def recommend_all(spark: SparkSession, source_dir: str, scope: str = "all") -> D
                                          sg.CORE_FEATURES)
         attached = sg.attach_clusters(rows, labels.select("student_id", "cluster_id"), names)
         recs = rc.recommend(attached, rows).join(names.select("cluster_id", "cluster_name"), "cluster_id", "left")
-        outs.append(recs.select(
+        # Each peer group's plan is materialised so the union does not stack every group's plan.
+        outs.append(cut_lineage(recs.select(
             "student_id", "cluster_id", "cluster_name", "rank", "behaviour", "action_type", "current_value",
             "target_value", "correlation", "expected_gain_pct",
-        ))
+        )))
     out = outs[0]
     for o in outs[1:]:
         out = out.unionByName(o)
