@@ -2,18 +2,41 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupulse.llm import piece_codec, token_counts
+from edupulse.llm import exact_dedup, mixing, piece_codec, quality, simhash, token_counts, token_files
 from edupulse.llm.batches import corpus_table, tokenizer_file
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
-def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds a 4,096-token context."""
-    return token_counts.count_tokens(corpus_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL), limit=4096)
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(corpus_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a weighted mix of all sources takes."""
+    docs = corpus_table(spark, folder, "documents")
+    mixed = mixing.mix_sources(docs, mixing.source_weights(docs, cycle=(1, 2, 3)), share=1.0, most=3)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def held_out(doc_id: str = "doc_id"):
+    """A third of the documents, by the checksum of their id, that quality models never learn from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document from a classifier trained on labelled ones."""
+    docs = corpus_table(spark, folder, "documents")
+    model = quality.fit_quality(docs, corpus_table(spark, folder, "labels").filter(~held_out()))
+    scored = docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +49,21 @@ def document_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and read them back; place, size and checksum of each."""
+    docs = corpus_table(spark, folder, "documents")
+    path = f"{spark.sparkContext.getCheckpointDir()}/token-files-{uuid4()}"
+    token_files.write_token_files(docs, path, tokenizer_file(BYTE_TOKENIZER), end_id=0)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a 4,096-token context."""
+    return token_counts.count_tokens(corpus_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL), limit=4096)
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of every group with equal text."""
+    return exact_dedup.exact_duplicates(corpus_table(spark, folder, "documents"))
