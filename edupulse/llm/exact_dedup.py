@@ -115,7 +115,8 @@ def exact_duplicates(docs: DataFrame, key_bytes: int = KEY_BYTES) -> DataFrame:
     """
     listed = cut_lineage(recipes(docs, unambiguous_seed(docs, key_bytes), key_bytes))
     groups = listed.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return listed.join(groups, "recipe").select(
+    # Written out, the groups are shuffled anew for the join, and a group of very many rows can be split there.
+    return listed.join(cut_lineage(groups), "recipe").select(
         "doc_id",
         "keep_id",
         "group_size",

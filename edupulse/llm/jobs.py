@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupulse.llm import exact_dedup, mixing, piece_codec, quality, simhash, token_counts, token_files
+from edupulse.llm import exact_dedup, line_dedup, mixing, nearest, piece_codec, pii, quality, simhash, token_counts, token_files
 from edupulse.llm.batches import corpus_table, tokenizer_file
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -26,6 +26,24 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
+def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Text of every web page without the lines that its site repeats on many pages."""
+    pages = corpus_table(spark, folder, "pages").select("page_id", line_dedup.host_of("url").alias("host"), line_dedup.html_lines("html").alias("lines"))
+    return line_dedup.drop_site_boilerplate(pages).withColumn("text", F.array_join("lines", "\n")).drop("lines")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers.
+
+    The counts and the digest are of pattern matches alone; spans also lists
+    the mentions that repeat them in another form.
+    """
+    docs = corpus_table(spark, folder, "documents")
+    found = pii.personal_data(docs, pii.fit_field(docs))
+    counts = [F.regexp_count("pattern_spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2("pattern_spans", 256).alias("base_sha256"), "spans")
+
+
 def held_out(doc_id: str = "doc_id"):
     """A third of the documents, by the checksum of their id, that quality models never learn from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
@@ -59,6 +77,11 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest.nearest_neighbours(corpus_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a 4,096-token context."""
     return token_counts.count_tokens(corpus_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL), limit=4096)
