@@ -59,6 +59,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Without a checkpoint folder the plan is returned as it is; every caller
     builds deterministic plans, so recomputation gives the same rows.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    if ensure_checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df
