@@ -82,7 +82,7 @@ def with_running_totals(
     offsets = part_tot.select(
         "_pid", *group_by, *[F.coalesce(F.sum(f"_tot_{c}").over(prev_w), F.lit(0)).alias(f"_off_{c}") for c in sums]
     )
-    out = local.join(F.broadcast(offsets), ["_pid", *group_by], "left")
+    out = local.join(offsets, ["_pid", *group_by], "left")  # a row per range and group: no fixed bound
     for c in sums:
         out = out.withColumn(f"{c}{suffix}", F.col(f"_loc_{c}") + F.coalesce(F.col(f"_off_{c}"), F.lit(0)))
     drop = ["_pid"] + [f"_loc_{c}" for c in sums] + [f"_off_{c}" for c in sums]

@@ -59,10 +59,9 @@ def resolution_counts(alerts: DataFrame, resolutions: DataFrame) -> DataFrame:
     )
 
 
-def alert_backlog_by_cohort(resolved: DataFrame, students: DataFrame, cohorts: DataFrame) -> DataFrame:
+def alert_backlog_by_cohort(resolved: DataFrame, students: DataFrame) -> DataFrame:
     """Open and resolved counts and the oldest open alert per cohort and normalised severity."""
-    valid = students.join(cohorts.select("cohort_id"), "cohort_id", "left_semi").select("student_id", "cohort_id")
-    j = resolved.join(valid, "student_id", "left")
+    j = resolved.join(students.select("student_id", "cohort_id"), "student_id", "left")
     return (
         j.withColumn("severity", norm("severity"))
         .groupBy("cohort_id", "severity")

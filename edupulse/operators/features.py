@@ -21,6 +21,7 @@ from edupulse.functions.expressions import (
     week_start,
 )
 from edupulse.schemas import CORE_MEASURES, WEEKLY_MEASURES
+from edupulse.session import cut_lineage
 
 WEEKLY_COLUMNS = ["student_id", "week_start"] + WEEKLY_MEASURES
 
@@ -149,7 +150,7 @@ def merge_student_info(features: DataFrame, students: DataFrame) -> DataFrame:
 
 def build_feature_table(events: DataFrame, students: DataFrame) -> DataFrame:
     """Clean events to the wide weekly feature table (30 columns)."""
-    weekly = weekly_features(events)
+    weekly = cut_lineage(weekly_features(events))  # read for the features and for the label rule
     return merge_student_info(add_rolling_features(weekly), students).select(*FEATURE_COLUMNS)
 
 
@@ -157,6 +158,7 @@ def recent_weeks(weekly: DataFrame, n_weeks: int = 4) -> DataFrame:
     """Rows of the latest ``n_weeks + 1`` calendar weeks of the data; 0 keeps all."""
     if n_weeks <= 0:
         return weekly
+    weekly = cut_lineage(weekly)  # read for the latest week and for its rows
     latest = weekly.agg(F.max("week_start").alias("_max_week"))
     return (
         weekly.crossJoin(F.broadcast(latest))

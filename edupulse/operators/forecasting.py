@@ -6,14 +6,15 @@ each (cohort, metric) series to one task: a series holds one point per
 week, so a group is bounded by the number of weeks however many students a
 cohort has.
 
-The model is the additive trend-plus-seasonality model of Taylor and
-Letham, *Forecasting at Scale* (2018): a piecewise-linear trend with
-changepoints spread over the first 80% of the history plus yearly Fourier
-terms, without weekly or daily terms. It is fitted by penalised least
-squares, the changepoint and seasonality prior scales setting the
-penalties, which keeps fits stable on series as short as six points. The
-80% interval is the fit's residual spread times the normal quantile, wider
-with the distance to the history for future points.
+The model is additive: a piecewise-linear trend with changepoints spread over
+the first 80% of the history, plus yearly Fourier terms. The prior scale of
+each metric says how far changepoints and yearly terms may go. A history
+covers only part of a year in most cohorts, so the yearly terms are fewer and
+held closer to zero the less of two years it covers. Weekly means of small
+groups jump now and then; the fit is repeated with less weight on points far
+from it, so single odd weeks do not bend it. The 80% interval is the spread
+of the residuals times the normal quantile, wider with the distance to the
+history.
 """
 
 from __future__ import annotations
@@ -40,10 +41,15 @@ N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 YEARLY_ORDER = 10
 YEAR_DAYS = 365.25
+# Prior scale of the whole history's slope, and of yearly terms per unit of their metric's scale
+# when the history covers two years.
+SLOPE_SCALE = 0.2
+YEARLY_SHARE = 0.03
+# Refits with less weight on outliers, and the distance in spreads from which a point counts as one.
+REFITS = 8
+OUTLIER = 1.5
 # Normal quantile of 0.9, for an 80% central interval.
 Z_80 = 1.2815515655446004
-# Noise level of the scaled series that turns prior scales into penalties.
-NOISE = 0.1
 
 FORECAST_SCHEMA = (
     "cohort_id int, metric string, ds date, yhat double, yhat_lower double, yhat_upper double, is_future boolean"
@@ -68,51 +74,43 @@ def prepare_series(series: DataFrame) -> DataFrame:
 
 
 class TrendSeasonalityModel:
-    """Piecewise-linear trend with changepoints plus yearly seasonality, fitted by penalised least squares."""
+    """Piecewise-linear trend with changepoints plus yearly seasonality, fitted robustly to one series."""
 
     def __init__(self, changepoint_scale: float, seasonality_scale: float):
-        self.cp_scale = changepoint_scale
-        self.seas_scale = seasonality_scale
-
-    def _design(self, days: np.ndarray) -> np.ndarray:
-        t = (days - self.t0) / self.t_span
-        cols = [np.ones_like(t), t]
-        cols += [np.maximum(t - s, 0.0) for s in self.changepoints]
-        angle = 2.0 * np.pi * days / YEAR_DAYS
-        for k in range(1, YEARLY_ORDER + 1):
-            cols += [np.sin(k * angle), np.cos(k * angle)]
-        return np.column_stack(cols)
+        self.changepoint_scale = changepoint_scale
+        self.seasonality_scale = seasonality_scale
+
+    def _terms(self, days: np.ndarray) -> np.ndarray:
+        t = (days - self.first_day) / self.span
+        angle = 2 * np.pi * np.outer(days, np.arange(1, self.yearly_order + 1)) / YEAR_DAYS
+        return np.hstack([np.ones((len(t), 1)), t[:, None], np.maximum(t[:, None] - self.changepoints, 0), np.sin(angle), np.cos(angle)])
 
     def fit(self, days: np.ndarray, y: np.ndarray) -> "TrendSeasonalityModel":
-        self.t0 = float(days.min())
-        self.t_span = max(float(days.max() - days.min()), 1.0)
-        self.y_scale = max(float(np.abs(y).max()), 1e-12)
-        n = len(days)
-        n_cp = min(N_CHANGEPOINTS, max(int(np.floor(n * CHANGEPOINT_RANGE)) - 1, 0))
-        t = (np.sort(days) - self.t0) / self.t_span
-        if n_cp > 0:
-            idx = np.linspace(0, np.floor(n * CHANGEPOINT_RANGE) - 1, n_cp + 1).round().astype(int)[1:]
-            self.changepoints = t[idx]
-        else:
-            self.changepoints = np.array([])
-        x = self._design(days)
-        ys = y / self.y_scale
-        penalty = np.zeros(x.shape[1])
-        penalty[2:2 + len(self.changepoints)] = (NOISE / self.cp_scale) ** 2
-        penalty[2 + len(self.changepoints):] = (NOISE / self.seas_scale) ** 2
-        penalty += 1e-10
-        self.beta = np.linalg.solve(x.T @ x + np.diag(penalty) * n, x.T @ ys)
-        resid = ys - x @ self.beta
-        self.sigma = float(np.sqrt(np.mean(resid ** 2))) if n > 0 else 0.0
-        self.last_day = float(days.max())
+        self.first_day, self.last_day = float(days.min()), float(days.max())
+        self.span = max(self.last_day - self.first_day, 1.0)
+        self.level = float(np.median(np.abs(y))) or 1.0
+        covered = min(1.0, self.span / (2 * YEAR_DAYS))
+        self.yearly_order = round(YEARLY_ORDER * covered)
+        self.changepoints = np.linspace(0, CHANGEPOINT_RANGE, min(N_CHANGEPOINTS, int(len(days) * CHANGEPOINT_RANGE)) + 1)[1:]
+        yearly_scale = self.seasonality_scale * YEARLY_SHARE * covered**2
+        scales = np.array(
+            [np.inf, SLOPE_SCALE] + [self.changepoint_scale] * len(self.changepoints) + [yearly_scale] * (2 * self.yearly_order)
+        )
+        terms, target = self._terms(days), y / self.level
+        weight, self.spread = np.ones(len(days)), 0.1
+        for _ in range(REFITS):
+            weighted = terms.T * weight
+            self.effects = np.linalg.solve(weighted @ terms + np.diag((self.spread / scales) ** 2 + 1e-9), weighted @ target)
+            distance = np.abs(target - terms @ self.effects)
+            self.spread = max(1.4826 * float(np.median(distance)), 1e-4)
+            weight = 1 / np.maximum(distance / (OUTLIER * self.spread), 1) ** 2
         return self
 
     def predict(self, days: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        yhat = self._design(days) @ self.beta
-        ahead = np.maximum(days - self.last_day, 0.0) / 7.0
-        width = Z_80 * self.sigma * np.sqrt(1.0 + ahead / 4.0)
-        s = self.y_scale
-        return yhat * s, (yhat - width) * s, (yhat + width) * s
+        yhat = self._terms(days) @ self.effects
+        weeks_ahead = np.maximum(days - self.last_day, 0.0) / 7
+        width = Z_80 * self.spread * np.sqrt(1 + weeks_ahead / 4)
+        return yhat * self.level, (yhat - width) * self.level, (yhat + width) * self.level
 
 
 def _model_for(metric: str) -> TrendSeasonalityModel:
@@ -147,19 +145,10 @@ def forecast_series(points: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
 
 
-def _cutoffs(days: np.ndarray, initial: float, period: float, horizon: float) -> list[float]:
-    """Cutoff days from the end backwards, as rolling-origin evaluation defines them."""
-    first, last = days.min(), days.max()
-    cutoff = last - horizon
-    if cutoff < first:
-        return []
-    result = [cutoff]
-    while result[-1] >= first + initial:
-        cutoff -= period
-        if not ((days > cutoff) & (days <= cutoff + horizon)).any() and cutoff > first:
-            cutoff = days[days <= cutoff].max() - horizon
-        result.append(cutoff)
-    return list(reversed(result[:-1]))
+def _cutoffs(days: np.ndarray, horizon: int) -> np.ndarray:
+    """Days after which a forecast is tested: from the middle of the history on, every ``horizon`` weeks, at least four."""
+    start = days[max(3 * horizon, len(days) // 2) - 1]
+    return np.arange(start, days[-1], 7.0 * max(horizon, 4))
 
 
 def _rnd(v: float) -> float:
@@ -175,15 +164,13 @@ def _backtest_group(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
     metric = pdf["metric"].iloc[0]
     days = _days(pdf["ds"])
     y = pdf["y"].to_numpy(dtype=float)
-    cuts = _cutoffs(days, 7.0 * max(3 * horizon, n // 2), 7.0 * max(horizon, 4), 7.0 * horizon)
     errs, rel = [], []
-    for c in cuts:
-        train, test = days <= c, (days > c) & (days <= c + 7.0 * horizon)
-        if train.sum() < 2 or not test.any():
-            continue
-        pred, _, _ = _model_for(metric).fit(days[train], y[train]).predict(days[test])
-        errs.append(pred - y[test])
-        rel.append((pred - y[test]) / y[test])
+    for cutoff in _cutoffs(days, horizon):
+        known, tested = days <= cutoff, (days > cutoff) & (days <= cutoff + 7.0 * horizon)
+        if tested.any():
+            pred, _, _ = _model_for(metric).fit(days[known], y[known]).predict(days[tested])
+            errs.append(pred - y[tested])
+            rel.append((pred - y[tested]) / y[tested])
     if not errs:
         return empty
     e, r = np.concatenate(errs), np.concatenate(rel)

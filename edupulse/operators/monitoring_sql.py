@@ -145,6 +145,34 @@ WHERE f.week_start IN (SELECT week_start FROM base_weeks)"""
 KS_DRIFT_SQL = f"""{DRIFT_CTE}
 SELECT feature, n_ref, n_cur, drift_score, p_value, coalesce(p_value < 0.05, false) AS drift_detected FROM drift"""
 
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in DRIFT_FEATURES)
+
+COLUMN_DRIFT_SQL = f"""{DRIFT_CTE},
+ref_rows AS (SELECT {_FEATS_D} FROM ref WHERE {_COMPLETE}),
+cur_rows AS (SELECT {_FEATS_D} FROM cur WHERE {_COMPLETE}),
+sizes AS (SELECT (SELECT count(*) FROM ref_rows) AS n_ref, (SELECT count(*) FROM cur_rows) AS n_cur),
+ref_values AS (UNPIVOT (SELECT * FROM ref_rows) ON {_FEATS} INTO NAME feature VALUE value),
+cur_values AS (UNPIVOT (SELECT * FROM cur_rows) ON {_FEATS} INTO NAME feature VALUE value),
+points AS (
+  SELECT feature, value, sum(r) AS r, sum(c) AS c FROM (
+    SELECT feature, value, 1 AS r, 0 AS c FROM ref_values UNION ALL SELECT feature, value, 0, 1 FROM cur_values
+  ) GROUP BY 1, 2
+),
+steps AS (
+  SELECT feature, lead(value) OVER w - value AS width,
+    abs(CAST(sum(r) OVER w AS DOUBLE) / (SELECT n_ref FROM sizes) - CAST(sum(c) OVER w AS DOUBLE) / (SELECT n_cur FROM sizes)) AS gap
+  FROM points WINDOW w AS (PARTITION BY feature ORDER BY value)
+),
+areas AS (SELECT feature, sum(gap * width) AS area FROM steps GROUP BY feature),
+spread AS (SELECT feature, stddev_pop(value) AS std FROM ref_values GROUP BY feature),
+scores AS (
+  SELECT n.feature, z.n_ref, z.n_cur,
+    CASE WHEN z.n_ref > 0 AND z.n_cur > 0 THEN
+      round_even(coalesce(a.area, 0) / greatest(s.std, 0.001::DOUBLE) * 10000.0::DOUBLE, 0) / 10000.0::DOUBLE END AS drift_score
+  FROM names n CROSS JOIN sizes z LEFT JOIN areas a ON a.feature = n.feature LEFT JOIN spread s ON s.feature = n.feature
+)
+SELECT *, coalesce(drift_score >= 0.1, false) AS drift_detected, coalesce(drift_score > 0.15, false) AS alerted FROM scores"""
+
 DRIFT_REPORT_SQL = f"""{DRIFT_CTE},
 flagged AS (SELECT *, coalesce(p_value < 0.05, false) AS detected FROM drift)
 SELECT strftime((SELECT max(week_start) FROM cur), '%G-W%V') AS week_label, CAST(17 AS INTEGER) AS n_features,

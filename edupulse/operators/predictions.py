@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edupulse.functions.expressions import risk_label, utc_date, week_start
+from edupulse.functions.expressions import risk_label, week_start
 
 PREDICTION_COLUMNS = [
     "student_id", "prediction_id", "model_version", "predicted_at", "dropout_prob", "risk_label",
@@ -86,6 +86,14 @@ def update_risk_scores(weekly: DataFrame, predictions: DataFrame, grace_days: in
     )
 
 
+def set_risk_scores(weekly: DataFrame, scored: DataFrame) -> DataFrame:
+    """Replace ``dropout_risk_score`` of the weekly rows whose student and week are in ``scored``; keep the others."""
+    new = scored.select("student_id", "week_start", F.col("dropout_prob").cast("double").alias("_new"))
+    j = weekly.join(new, ["student_id", "week_start"], "left")
+    kept = [c for c in weekly.columns if c != "dropout_risk_score"]
+    return j.select(*kept, F.coalesce("_new", "dropout_risk_score").alias("dropout_risk_score"))
+
+
 ALERT_PREFIX = "Risque de décrochage "
 
 
@@ -95,13 +103,10 @@ def alert_candidates(predictions: DataFrame, threshold: float = 0.5) -> DataFram
     The message holds the upper-case label, the probability as a whole
     percent (half to even, from the stored decimal) and the week.
     """
-    latest = latest_prediction(predictions)
-    raw = predictions.select("prediction_id", F.col("dropout_prob").alias("_dec"))
-    latest = latest.join(raw, "prediction_id", "left")
-    labelled = latest.withColumn("_label", risk_label("dropout_prob", threshold))
+    labelled = latest_prediction(predictions).withColumn("_label", risk_label("dropout_prob", threshold))
     hot = labelled.filter(F.col("_label").isin("high", "critical"))
     week = week_start("predicted_at")
-    pct = F.bround(F.col("_dec") * F.lit(100), 0).cast("long").cast("string")
+    pct = F.bround(F.col("dropout_prob").cast("decimal(5,4)") * F.lit(100), 0).cast("long").cast("string")
     message = F.concat(
         F.lit(ALERT_PREFIX),
         F.upper(F.col("_label")),
@@ -145,8 +150,3 @@ def as_alert_rows(new_alerts: DataFrame, triggered_at=None) -> DataFrame:
         F.lit(None).cast("timestamp").alias("resolved_at"),
         F.lit(None).cast("string").alias("resolved_by"),
     )
-
-
-def prediction_week(predictions: DataFrame) -> DataFrame:
-    """Add the UTC date of each prediction, for week-based joins."""
-    return predictions.withColumn("predicted_on", utc_date("predicted_at"))

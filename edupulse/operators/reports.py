@@ -17,6 +17,7 @@ from edupulse.functions.expressions import (
     round_ratio_half_up,
 )
 from edupulse.schemas import RISK_LABELS
+from edupulse.session import cut_lineage
 
 # Display bands of the engagement score: lower edge and color, from low to high.
 ENGAGEMENT_BANDS = [(0, "#dc3545"), (30, "#fd7e14"), (55, "#ffc107"), (75, "#28a745")]
@@ -389,6 +390,7 @@ def engagement_heatmap(
     Both selections are top-k queries, so the filled grid holds at most
     ``n_students * n_weeks`` cells and the cross join stays that small.
     """
+    weekly = cut_lineage(weekly)  # read for the weeks and for the cells
     probs = students.select("student_id").join(latest.select("student_id", "dropout_prob"), "student_id").filter(
         F.col("dropout_prob").isNotNull()
     )
@@ -464,7 +466,7 @@ def cohort_weeks(
     return weekly.join(members, "student_id", "left_semi")
 
 
-def active_students_by_week(events: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def active_students_by_week(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct active students per week and event type, plus ``all`` per week.
 
     HyperLogLog++ sketches merge across tasks, so memory per group stays

@@ -101,13 +101,12 @@ resolved AS (
 
 RESOLVE_ALERTS_SQL = f"WITH {RESOLVED_CTE} SELECT * FROM resolved"
 
-ALERT_BACKLOG_BY_COHORT_SQL = f"""WITH {RESOLVED_CTE},
-valid AS (SELECT student_id, cohort_id FROM students WHERE cohort_id IN (SELECT cohort_id FROM cohorts))
+ALERT_BACKLOG_BY_COHORT_SQL = f"""WITH {RESOLVED_CTE}
 SELECT v.cohort_id, lower(trim(r.severity)) AS severity,
   count(*) FILTER (WHERE r.resolved_at IS NULL) AS n_open,
   count(*) FILTER (WHERE r.resolved_at IS NOT NULL) AS n_resolved,
   min(r.triggered_at) FILTER (WHERE r.resolved_at IS NULL) AS oldest_open_at
-FROM resolved r LEFT JOIN valid v ON r.student_id = v.student_id
+FROM resolved r LEFT JOIN students v ON r.student_id = v.student_id
 GROUP BY 1, 2"""
 
 LIST_ALERTS_SQL = """

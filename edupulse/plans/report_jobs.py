@@ -12,7 +12,8 @@ from edupulse.operators import predictions as pr
 from edupulse.operators import reports as rp
 from edupulse.operators.features import last_known_values
 from edupulse.plans.feature_jobs import clean_events, weekly_features
-from edupulse.sources.tables import read_table, write_parquet_table
+from edupulse.session import cut_lineage
+from edupulse.sources.tables import read_table, table_exists, write_parquet_table
 
 
 def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -33,7 +34,16 @@ def generate_alerts(spark: SparkSession, source_dir: str, threshold: float = 0.5
 
 def run_generate_alerts(spark: SparkSession, source_dir: str, alert_store: str, triggered_at=None) -> DataFrame:
     """Append new alerts to the alert store at ``alert_store``; return the appended rows."""
-    new = pr.as_alert_rows(generate_alerts(spark, source_dir), triggered_at)
+    return append_alerts(spark, source_dir, _t(spark, source_dir, "predictions"), 0.5, alert_store, triggered_at)
+
+
+def append_alerts(spark: SparkSession, source_dir: str, predictions: DataFrame, threshold: float, alert_store: str,
+                  triggered_at=None) -> DataFrame:
+    """Raise alerts from ``predictions`` unless the alerts table or the store already has them."""
+    known = _t(spark, source_dir, "alerts").select("student_id", "message")
+    if table_exists(spark, alert_store):
+        known = known.union(spark.read.parquet(alert_store).select("student_id", "message"))
+    new = cut_lineage(pr.as_alert_rows(pr.generate_alerts(predictions, known, threshold), triggered_at))
     new.write.mode("append").parquet(alert_store)
     return new
 
@@ -67,12 +77,10 @@ def run_resolve_alerts(spark: SparkSession, source_dir: str, out_path: str) -> D
 
 
 def alert_backlog_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
-    return al.alert_backlog_by_cohort(
-        resolve_alerts(spark, source_dir), _t(spark, source_dir, "students"), _t(spark, source_dir, "cohorts")
-    )
+    return al.alert_backlog_by_cohort(resolve_alerts(spark, source_dir), _t(spark, source_dir, "students"))
 
 
-def list_alerts(spark: SparkSession, source_dir: str, severity: str | None = "critical", resolved: bool | None = False,
+def list_alerts(spark: SparkSession, source_dir: str, severity: str | None = None, resolved: bool | None = None,
                 student_id: int | None = None, limit: int = 100, offset: int = 0) -> DataFrame:
     return al.list_alerts(_t(spark, source_dir, "alerts"), student_id, severity, resolved, limit, offset)
 
@@ -84,14 +92,10 @@ def student_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cohort_weeks(spark: SparkSession, source_dir: str, cohort_name: str | None = None,
-                 student_id: int | None = None, cohort_id_for_name: int = 3) -> DataFrame:
-    """Weekly rows of one cohort; without arguments, of the cohorts named like cohort 3."""
-    cohorts = _t(spark, source_dir, "cohorts")
-    if cohort_name is None and student_id is None:
-        row = cohorts.filter(F.col("cohort_id") == cohort_id_for_name).select("name").first()
-        cohort_name = row["name"] if row else ""
-    return rp.cohort_weeks(weekly_features(spark, source_dir), _t(spark, source_dir, "students"), cohorts,
-                           cohort_name, student_id)
+                 student_id: int | None = None) -> DataFrame:
+    """Weekly rows of the cohorts with a name, or of one student's cohort."""
+    return rp.cohort_weeks(weekly_features(spark, source_dir), _t(spark, source_dir, "students"),
+                           _t(spark, source_dir, "cohorts"), cohort_name, student_id)
 
 
 def cohort_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,14 +134,14 @@ def global_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
                           _t(spark, source_dir, "alerts"), latest_prediction(spark, source_dir))
 
 
-def list_students(spark: SparkSession, source_dir: str, cohort_id: int | None = 1, status: str | None = None,
-                  risk_label: str | None = "medium", limit: int = 50, offset: int = 0) -> DataFrame:
+def list_students(spark: SparkSession, source_dir: str, cohort_id: int | None = None, status: str | None = None,
+                  risk_label: str | None = None, limit: int = 50, offset: int = 0) -> DataFrame:
     return rp.list_students(_t(spark, source_dir, "students"), latest_prediction(spark, source_dir),
                             cohort_id, status, risk_label, limit, offset)
 
 
 def list_predictions(spark: SparkSession, source_dir: str, student_id: int | None = None,
-                     risk_label: str | None = "critical", limit: int = 100, offset: int = 20) -> DataFrame:
+                     risk_label: str | None = None, limit: int = 100, offset: int = 0) -> DataFrame:
     return rp.list_predictions(_t(spark, source_dir, "predictions"), student_id, risk_label, limit, offset)
 
 

@@ -58,8 +58,7 @@ def recent_behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lead_correlations(spark: SparkSession, source_dir: str, labels: DataFrame) -> DataFrame:
-    attached = attach_clusters(spark, source_dir, labels)
-    return rc.lead_correlations(attached, rc.next_week_improvement(attached))
+    return rc.lead_correlations(attach_clusters(spark, source_dir, labels))
 
 
 def top_behaviours(spark: SparkSession, source_dir: str, labels: DataFrame) -> DataFrame:
@@ -145,7 +144,7 @@ def recommend_all(spark: SparkSession, source_dir: str, scope: str = "all") -> D
         labels, names, _, _ = sg.segment(cut_lineage(sg.standardize_points(profile, sg.CORE_FEATURES)), 4, 10, SEED,
                                          sg.CORE_FEATURES)
         attached = sg.attach_clusters(rows, labels.select("student_id", "cluster_id"), names)
-        recs = rc.recommend(attached, rows).join(names.select("cluster_id", "cluster_name"), "cluster_id", "left")
+        recs = rc.recommend(attached, rows).join(F.broadcast(names.select("cluster_id", "cluster_name")), "cluster_id", "left")
         # Each peer group's plan is materialised so the union does not stack every group's plan.
         outs.append(cut_lineage(recs.select(
             "student_id", "cluster_id", "cluster_name", "rank", "behaviour", "action_type", "current_value",

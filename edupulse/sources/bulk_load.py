@@ -43,16 +43,17 @@ def conform_table(df: DataFrame, name: str) -> DataFrame:
 def bulk_load(spark: SparkSession, source_dir: str, target_dir: str, truncate: bool = False) -> DataFrame:
     """Load the three tables of ``source_dir`` into ``target_dir``; one row per loaded table.
 
-    With ``truncate`` each target is replaced, otherwise rows are appended.
-    A missing input table is skipped. ``rows_loaded`` is the number of rows
+    With ``truncate`` every target is emptied first, otherwise rows are
+    appended. A missing input table loads nothing and has no row. ``rows_loaded`` is the number of rows
     the write committed, read from the written files' metadata.
     """
     loaded = []
     for name in LOAD_ORDER:
-        src = table_path(source_dir, name)
+        src, target = table_path(source_dir, name), os.path.join(target_dir, name)
         if not table_exists(spark, src):
+            if truncate and table_exists(spark, target):
+                spark.createDataFrame([], TABLE_SCHEMAS[name]).write.mode("overwrite").parquet(target)
             continue
-        target = os.path.join(target_dir, name)
         before = spark.read.parquet(target).count() if (not truncate and table_exists(spark, target)) else 0
         rows = conform_table(spark.read.parquet(src), name)
         rows.write.mode("overwrite" if truncate else "append").parquet(target)

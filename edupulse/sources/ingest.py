@@ -28,10 +28,12 @@ def tag_events(events: DataFrame, students: DataFrame) -> DataFrame:
 
     The student check is a left join against the distinct student ids; the
     optimizer broadcasts the ids when their size allows it and otherwise
-    uses a sort-merge join whose hot keys adaptive execution splits.
+    uses a sort-merge join whose hot keys adaptive execution splits. Events
+    without a student have no key to meet at; they join on their own id, so
+    that they spread, and are rejected whatever they meet.
     """
     known = students.select(F.col("student_id").alias("_sid")).distinct().withColumn("_known", F.lit(True))
-    tagged = events.join(known, events["student_id"] == known["_sid"], "left").drop("_sid")
+    tagged = events.join(known, F.coalesce(events["student_id"], events["event_id"]) == known["_sid"], "left").drop("_sid")
     canonical = norm("event_type")
     reason = (
         F.when(F.col("student_id").isNull() | F.col("event_ts").isNull(), F.lit(NULL_KEY))

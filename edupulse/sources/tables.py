@@ -87,10 +87,11 @@ def write_parquet_table(
 
     Partitioning by week lets later week filters prune whole folders; sorting
     by student inside a partition keeps per-student reads narrow. Rows are
-    not shuffled by the partition column first, so one busy week never lands
-    in a single task.
+    rebalanced by the partition columns first: a week then has a few files
+    instead of one from every task, and adaptive execution still splits a
+    busy week over several tasks.
     """
-    out = df
+    out = df.hint("rebalance", *partition_by) if partition_by else df
     order = list(partition_by or []) + list(sort_within or [])
     if order:
         out = out.sortWithinPartitions(*order)

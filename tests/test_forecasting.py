@@ -47,13 +47,46 @@ def test_backtests_follow_their_laws(spark):
     folder = data_dir("sf0.01")
     bt = spark_rows(jobs.backtest_forecasts(spark, folder))
     points = spark_rows(jobs.prepare_series(spark, folder))
-    long_enough = points.groupby(["cohort_id", "metric"]).size()
-    assert set(map(tuple, bt[["cohort_id", "metric"]].to_numpy())) <= set(long_enough[long_enough >= 12].index)
-    assert len(bt) > 0
+    sizes = points.groupby(["cohort_id", "metric"]).size()
+    assert set(map(tuple, bt[["cohort_id", "metric"]].to_numpy())) == set(sizes[sizes >= 13].index)
     assert (bt["n_cutoffs"] >= 1).all()
     assert (bt["mae"] <= bt["rmse"]).all() and (bt[["mae", "rmse", "mape"]] >= 0).all().all()
 
 
+def test_cutoffs_start_in_the_middle_and_leave_no_later_point_out():
+    weeks = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 12, 13, 20, 21]) * 7.0
+    cutoffs = fc._cutoffs(weeks, 4)
+    assert cutoffs[0] == weeks[11]
+    tested = [(weeks > c) & (weeks <= c + 28) for c in cutoffs]
+    assert (np.sum(tested, axis=0) == (weeks > weeks[11])).all()
+    assert len(fc._cutoffs(weeks[:12], 4)) == 0
+
+
+def test_forecasts_are_about_as_good_as_repeating_the_last_value(spark):
+    folder = data_dir("sf0.1")
+    points = spark_rows(jobs.prepare_series(spark, folder))
+    naive = []
+    for (_, metric), series in points.groupby(["cohort_id", "metric"]):
+        series = series.sort_values("ds")
+        days, y = fc._days(series["ds"]), series["y"].to_numpy(float)
+        errors = [
+            abs(y[days <= c][-1] - y[(days > c) & (days <= c + 28)]) / y[(days > c) & (days <= c + 28)] for c in fc._cutoffs(days, 4)
+        ]
+        naive.append((metric, np.concatenate(errors).mean()))
+    frame = spark.createDataFrame(points, "cohort_id int, metric string, ds date, y double")
+    ours = spark_rows(fc.backtest_forecasts(frame)).groupby("metric")["mape"].median()
+    for metric, error in ours.items():
+        assert error <= 1.5 * np.median([e for m, e in naive if m == metric]), metric
+
+
+def test_one_odd_week_does_not_bend_the_forecast():
+    days = 7.0 * np.arange(30)
+    y = np.full(30, 50.0)
+    y[27] = 5000.0
+    ahead, _, _ = fc.TrendSeasonalityModel(0.05, 10.0).fit(days, y).predict(days[-1] + 7.0 * np.arange(1, 5))
+    assert np.abs(ahead - 50).max() < 2.5
+
+
 def test_forecast_engagement_writes_forecasts_and_replaces_store_rows(spark, scratch_dir):
     folder = data_dir("sf0.01")
     out = jobs.forecast_engagement(spark, folder, scratch_dir)

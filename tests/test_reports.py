@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_frames_match, data_dir, duck
+from edupulse.operators import alerts as al
 from edupulse.operators import reports_sql as sql
 from edupulse.plans import report_jobs as jobs
 
@@ -39,14 +40,59 @@ CASES = [
 ]
 
 
+# What the reference SQL of these queries asks for.
+ARGUMENTS = {
+    "list_students": {"cohort_id": 1, "risk_label": "medium"},
+    "list_predictions": {"risk_label": "critical", "offset": 20},
+    "list_alerts": {"severity": "critical", "resolved": False},
+}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,key", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, scale, name, query, key):
     folder = data_dir(scale)
-    got = getattr(jobs, name)(spark, folder)
+    arguments = ARGUMENTS.get(name, {})
+    if name == "cohort_weeks":
+        arguments = {"cohort_name": jobs.read_table(spark, folder, "cohorts").filter("cohort_id = 3").first()["name"]}
+    got = getattr(jobs, name)(spark, folder, **arguments)
     assert_frames_match(got, duck(folder, query), key)
 
 
+def test_unset_filters_keep_everything(spark):
+    folder = data_dir("sf0.01")
+    for job, table in ((jobs.list_students, "students"), (jobs.list_predictions, "predictions"), (jobs.list_alerts, "alerts")):
+        assert job(spark, folder, limit=1).first()["total"] == jobs.read_table(spark, folder, table).count()
+
+
+def test_students_of_an_unlisted_cohort_keep_its_id(spark):
+    students = spark.createDataFrame([(1, 77), (2, None)], "student_id long, cohort_id int")
+    schema = "alert_id long, student_id long, severity string, triggered_at timestamp, resolved_at timestamp"
+    alerts = spark.createDataFrame([(i, i, "High ", None, None) for i in (1, 2, 3)], schema)
+    found = al.alert_backlog_by_cohort(alerts, students).collect()
+    assert {(r.cohort_id, r.severity, r.n_open) for r in found} == {(77, "high", 1), (None, "high", 2)}
+
+
+def test_a_second_alert_run_adds_nothing(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    store = f"{scratch_dir}/alerts"
+    first = jobs.run_generate_alerts(spark, folder, store)
+    assert first.count() == jobs.generate_alerts(spark, folder).count() > 0
+    assert jobs.run_generate_alerts(spark, folder, store).count() == 0
+    assert spark.read.parquet(store).count() == first.count()
+
+
+def test_store_runs_write_what_their_queries_return(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    counts = jobs.run_resolve_alerts(spark, folder, f"{scratch_dir}/resolved").first()
+    requests = jobs.read_table(spark, folder, "alert_resolutions").count()
+    assert counts.requests_applied + counts.requests_unknown == requests
+    assert_frames_match(spark.read.parquet(f"{scratch_dir}/resolved"), duck(folder, sql.RESOLVE_ALERTS_SQL), ["alert_id"])
+    scored = jobs.run_update_risk_scores(spark, folder, f"{scratch_dir}/weekly")
+    want = duck(folder, sql.UPDATE_RISK_SCORES_SQL)
+    assert_frames_match(scored.select(*want.columns), want, ["student_id", "week_start"])
+
+
 def test_approx_median_within_rank_tolerance(spark):
     folder = data_dir("sf0.01")
     exact = {(r.cohort_id, r.week_start): r for r in jobs.cohort_weekly_engagement(spark, folder).collect()}

@@ -75,7 +75,7 @@ def _exact_silhouette(x, labels):
     return s.mean()
 
 
-def test_silhouette_is_exact_when_segments_fit_the_reference(spark):
+def test_silhouette_is_exact_with_one_student_per_cell(spark):
     folder = data_dir("sf0.01")
     points = segment_jobs.cluster_points(spark, folder)
     labels = _labels(spark, folder, 3)
@@ -86,13 +86,18 @@ def test_silhouette_is_exact_when_segments_fit_the_reference(spark):
     assert abs(got["silhouette"] - want) < 1e-9
 
 
-def test_silhouette_with_a_small_reference_stays_close(spark):
-    folder = data_dir("sf0.01")
+def test_silhouette_over_cells_stays_close(spark):
+    folder = data_dir("sf0.1")
     points = segment_jobs.cluster_points(spark, folder)
-    labels = _labels(spark, folder, 2)
-    exact = sg.silhouette(points, labels).first()["silhouette"]
-    approx = sg.silhouette_values(points, labels, per_segment=40).agg(F.avg("s")).first()[0]
-    assert abs(approx - exact) <= max(0.02, 0.05 * abs(exact))
+    placed = sg.in_cells(points)
+    assert placed.select("cell").distinct().count() < points.count() / 3
+    for k in (2, 4):
+        labels = points.select("student_id", (F.col("student_id") % k).cast("int").alias("cluster_id"))
+        fitted, _, _ = sg.kmeans_fit(points, k, 1, 0)
+        for given in (labels, fitted):
+            p = spark_rows(points.join(given, "student_id"))
+            want = _exact_silhouette(p[sg.CLUSTER_FEATURES].to_numpy(float), p["cluster_id"].to_numpy())
+            assert abs(sg.silhouette(placed, given).first()["silhouette"] - want) <= 0.01
 
 
 def _check_kmeans_laws(points, labels, k, features):
