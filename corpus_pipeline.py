@@ -39,11 +39,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, cut where it takes only a part."""
-    taken = mixing.mix_sources(docs, mixing.source_weights(docs)).filter("taken > 0").select("doc_id", "passes", "runs").dropDuplicates(["doc_id"])
-    texts = docs.join(taken, "doc_id").withColumn("text", F.explode(mixing.taken_texts(F.col("text"), F.col("passes"), F.col("runs"))))
+    taken = mixing.mix_sources(docs, mixing.source_weights(docs)).filter("taken > 0").dropDuplicates(["doc_id"]).alias("t")
+    texts = F.explode(mixing.taken_texts(F.col("d.text"), F.col("t.passes"), F.col("t.runs"))).alias("text")
+    columns = [texts if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
+    mixed = docs.alias("d").join(taken, F.col("d.doc_id") == F.col("t.doc_id")).select(columns)
     if "n_chars" in docs.columns:
-        texts = texts.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return texts.select(docs.columns)
+        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mixed
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
