@@ -22,7 +22,7 @@ def _found(text, spans):
 
 
 def test_patterns_and_their_checks():
-    text = "x a.b@c.de 256.1.1.1 1.2.3.4 4111111111111111, 4111111111111112, +1 555 010 2485 +12 34 " + "9" * 5000
+    text = "x a.b@c.de 256.1.1.1 1.2.3.4, 4111111111111111, 4111111111111112, +1 555 010 2485 +12 34 " + "9" * 5000
     assert _found(text, pii.pattern_spans(text)) == [
         ("email", "a.b@c.de"), ("ip", "1.2.3.4"), ("card", "4111111111111111"), ("phone", "+1 555 010 2485"),
     ]
