@@ -35,6 +35,15 @@ def test_bulk_load_skips_a_missing_input(spark, scratch_dir, tmp_path):
     assert [r.table_name for r in out] == ["cohorts"]
 
 
+def test_truncating_empties_a_target_without_input(spark, scratch_dir, tmp_path):
+    folder = data_dir("odd")
+    jobs.bulk_load_tables(spark, folder, scratch_dir)
+    spark.read.parquet(f"{folder}/cohorts.parquet").write.parquet(str(tmp_path / "cohorts.parquet"))
+    jobs.bulk_load_tables(spark, str(tmp_path), scratch_dir, truncate=True)
+    assert spark.read.parquet(f"{scratch_dir}/students").count() == 0
+    assert spark.read.parquet(f"{scratch_dir}/cohorts").count() == spark.read.parquet(f"{folder}/cohorts.parquet").count()
+
+
 def test_conform_table_fills_absent_columns(spark):
     from edupulse.sources.bulk_load import conform_table
 

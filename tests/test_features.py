@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from helpers import assert_frames_match, data_dir, duck
 from edupulse.operators import features_sql as sql
 from edupulse.plans import feature_jobs as jobs
+from edupulse.sources.ingest import ingest_events, run_ingest
+from edupulse.sources.tables import read_csv_table, read_table, write_csv_table
 
 CASES = [
     ("clean_events", sql.CLEAN_EVENTS_SQL, ["event_id"]),
@@ -158,3 +163,30 @@ def test_run_build_feature_table_writes(spark, scratch_dir):
     assert summary == expected
     assert os.path.isdir(os.path.join(scratch_dir, "features"))
     assert any(p.startswith("week_start=") for p in os.listdir(os.path.join(scratch_dir, "features")))
+
+
+def test_run_ingest_writes_clean_weeks_and_quarantine(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    counts = {r.outcome: r.n_events for r in run_ingest(spark, folder, f"{scratch_dir}/clean", f"{scratch_dir}/bad").collect()}
+    clean = spark.read.parquet(f"{scratch_dir}/clean")
+    assert counts.pop("accepted") == clean.count() == jobs.clean_events(spark, folder).count()
+    assert sum(counts.values()) == spark.read.parquet(f"{scratch_dir}/bad").count()
+    files = clean.select("week_start", F.input_file_name().alias("file")).distinct().groupBy("week_start").count()
+    assert files.agg(F.max("count")).first()[0] <= 2  # a few files per week, not one from every task
+
+
+def test_events_without_a_student_are_rejected_whatever_their_id(spark):
+    events = read_table(spark, data_dir("sf0.01"), "lms_events").limit(1)
+    students = read_table(spark, data_dir("sf0.01"), "students")
+    known = students.first().student_id
+    lost = events.withColumn("student_id", F.lit(None).cast("long")).withColumn("event_id", F.lit(known))
+    assert [r.reason for r in ingest_events(lost, students).quarantine.collect()] == ["null_key"]
+
+
+def test_csv_tables_come_back(spark, scratch_dir):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("start_date", T.DateType()), T.StructField("note", T.StringType())])
+    rows = spark.createDataFrame([(1, "2024-01-05", "a"), (2, "not a date", None)], "id long, start_date string, note string")
+    write_csv_table(rows, f"{scratch_dir}/t.csv")
+    got = read_csv_table(spark, f"{scratch_dir}/t.csv", schema, drop_cols=["note"])
+    assert sorted(tuple(r) for r in got.collect()) == [(1, dt.date(2024, 1, 5)), (2, None)]
+    assert read_csv_table(spark, f"{scratch_dir}/missing.csv", schema) is None

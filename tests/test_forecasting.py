@@ -98,3 +98,14 @@ def test_forecast_engagement_writes_forecasts_and_replaces_store_rows(spark, scr
         assert ids == {run_id}
     assert store.filter(F.col("run_id") == run_id).count() == out.count()
     assert out.count() == jobs.prepare_series(spark, folder).count() + 4 * out.select("cohort_id", "metric").distinct().count()
+    report = jobs.forecast_report(out).first()
+    assert (report.cohorts, report.rows) == (len(cohorts), out.count()) and report.metrics <= 4
+
+
+def test_forecasting_without_a_series_fails(spark, scratch_dir, tmp_path):
+    folder = data_dir("sf0.001")
+    for name in ("cohorts", "students", "predictions", "forecast_runs", "lms_events"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        (table.limit(0) if name == "lms_events" else table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(jobs.NoForecastError):
+        jobs.forecast_engagement(spark, str(tmp_path), scratch_dir)
