@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +30,16 @@ from edupulse.llm.batches import text_slices
 
 BLOCK = 256
 SEGMENT_IDS = 1 << 18  # a segment is closed after this many ids
-MAX_WORDS = 1_000_000  # remembered encodings per Python worker; forgotten all at once when full
+MAX_WORDS = 600_000  # remembered encodings per Python worker; forgotten all at once when full
 BINARY_COLUMNS = ("block_starts", "bases", "widths", "packed", "exception_starts", "exception_at", "exception_ids")
 SEGMENT = pa.schema(
     [("file", pa.int32()), ("segment", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int64())]
     + [("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64()))]
     + [(name, pa.binary()) for name in BINARY_COLUMNS]
 )
+#: How byte-level models write each byte: printable ones as they are, the others as the characters from 256 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 INNER_BLANK = re.compile(r"(?<=\S) (?=\S)")
 UNEVEN_SPACE = re.compile(r"\s\s")
 
@@ -58,28 +63,66 @@ class WordTokenizer:
             and before.get("use_regex", True)
             and not before.get("add_prefix_space", True)
             and not rules.get("normalizer")
-            and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in rules.get("added_tokens", []))
+            and not any(" " in t["content"] or t["content"].isalpha() or t["lstrip"] or t["rstrip"] for t in rules.get("added_tokens", []))
         )
+        self._forget()
+
+    def _forget(self) -> None:
         self.words: dict[str, bytes] = {}
+        self.marks = {"": b"", "\n": self._library(["\n"])[0]}
 
     def _library(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _simple(self, part: str, blank: str) -> bytes | None:
+        """Ids of letters with or without marks behind them; None for anything else.
+
+        The tokenizer splits such a part between letters and marks and nowhere
+        else, so its merges can be applied to the letters directly.
+        """
+        letters = part.rstrip(punctuation)
+        if not letters.isalpha():
+            return None
+        marks = part[len(letters) :]
+        if marks not in self.marks:
+            self.marks[marks] = self._library([marks])[0]
+        known = self.words.get(letters) if blank else None
+        if known is None:
+            name = (blank + letters).encode().decode("latin-1").translate(BYTE_NAMES)
+            known = array("I", [t.id for t in self.tokenizer.model.tokenize(name)]).tobytes()
+        return known + self.marks[marks]
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of words that follow a blank, a line break inside them being a word of its own."""
+        others = []
+        for word in new:
+            head, line_break, tail = word.partition("\n")
+            ids = self._simple(head, " ")
+            if ids and line_break:
+                ids = (after := self._simple(tail, "")) and ids + self.marks["\n"] + after
+            if ids:
+                self.words[word] = ids
+            else:
+                others.append(word)
+        self.words.update(zip(others, self._library([" " + w for w in others]), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if not self.by_word:
             return self._library(texts)
         # Each part but the first follows a blank; the first is encoded as its text's beginning.
         parts = [INNER_BLANK.split(t) if UNEVEN_SPACE.search(t) or t[:1].isspace() or t[-1:].isspace() else t.split(" ") for t in texts]
-        heads = self._library([p[0] for p in parts])
+        heads = [self._simple(p[0], "") for p in parts]
+        odd = [i for i, ids in enumerate(heads) if ids is None]
+        for i, ids in zip(odd, self._library([parts[i][0] for i in odd]), strict=True):
+            heads[i] = ids
         words = [w for p in parts for w in p[1:]]
         found = list(map(self.words.get, words))
         if None in found:
             if len(self.words) > MAX_WORDS:
-                self.words.clear()
+                self._forget()
                 found = [None] * len(words)
-            new = list({w for w, ids in zip(words, found, strict=True) if ids is None})
-            self.words.update(zip(new, self._library([" " + w for w in new]), strict=True))
+            self._learn({w for w, ids in zip(words, found, strict=True) if ids is None})
             found = [self.words[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
         rest = iter(found)
         return [head + b"".join(islice(rest, len(p) - 1)) for head, p in zip(heads, parts, strict=True)]
@@ -90,25 +133,23 @@ def _tokenizer(definition: bytes) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def _bits(values: np.ndarray) -> np.ndarray:
-    """How many bits each value needs."""
-    return np.frexp(values.astype(np.float64))[1].astype(np.uint8)
-
-
 def pack(ids: np.ndarray, fitting: float = 0.98) -> dict[str, bytes]:
     """Pack ids into blocks; ``fitting`` is the share of a block's ids that its width must hold."""
     full = np.concatenate([ids, np.repeat(ids[-1:], -len(ids) % BLOCK)]).reshape(-1, BLOCK)
     bases = full.min(axis=1, initial=np.iinfo(np.uint32).max)
     distances = full - bases[:, None]
-    needed = np.sort(_bits(distances), axis=1)
-    widths = needed[:, min(BLOCK - 1, int(fitting * BLOCK))] if len(full) else np.empty(0, np.uint8)
+    fitted = np.partition(distances, at := min(BLOCK - 1, int(fitting * BLOCK)), axis=1)[:, at]
+    widths = np.frexp(fitted.astype(np.float64))[1].astype(np.uint8)
     row, column = np.nonzero(distances >> widths[:, None].astype(np.uint32))
     outliers = distances[row, column]
     packed: list[bytes] = [b""] * len(full)
     for width in np.unique(widths).tolist():
         rows = np.flatnonzero(widths == width)
-        bits = np.unpackbits(distances[rows].astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
-        for at, line in zip(rows.tolist(), np.packbits(bits.reshape(len(rows), -1), axis=1, bitorder="little"), strict=True):
+        lines = distances[rows].astype("<u2" if width <= 16 else "<u4").view(np.uint8)
+        if width not in (16, 32):  # else the bytes are packed as they are
+            bits = np.unpackbits(lines.reshape(len(rows) * BLOCK, -1), axis=1, bitorder="little")[:, :width]
+            lines = np.packbits(bits.reshape(len(rows), -1), axis=1, bitorder="little")
+        for at, line in zip(rows.tolist(), lines, strict=True):
             packed[at] = line.tobytes()
     return {
         "block_starts": np.cumsum([0, *map(len, packed)]).astype("<u4").tobytes(),
@@ -131,9 +172,12 @@ def unpack(segment: dict, first: int, last: int) -> np.ndarray:
     for width in np.unique(widths[widths > 0]).tolist():
         rows = np.flatnonzero(widths == width)
         lines = data[starts[rows][:, None] + np.arange(BLOCK * width // 8)]
-        bits = np.zeros((len(rows) * BLOCK, 32), np.uint8)
-        bits[:, :width] = np.unpackbits(lines, axis=1, bitorder="little").reshape(-1, width)
-        found[rows] = np.packbits(bits, axis=1, bitorder="little").view("<u4").reshape(-1, BLOCK)
+        size = 16 if width <= 16 else 32
+        if width != size:
+            bits = np.zeros((len(rows) * BLOCK, size), np.uint8)
+            bits[:, :width] = np.unpackbits(lines, axis=1, bitorder="little").reshape(-1, width)
+            lines = np.packbits(bits, axis=1, bitorder="little").reshape(len(rows), -1)
+        found[rows] = lines.view(f"<u{size // 8}")
     listed = np.frombuffer(segment["exception_starts"], "<u4")[low : high + 1].astype(np.int64)
     if high > low:
         inside = slice(int(listed[0]), int(listed[-1]))
@@ -206,6 +250,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     segments = spark.read.schema(from_arrow_schema(SEGMENT)).parquet(path)
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    # The counts of files have a row per file, a few bytes each, so they are sent to the segments.
     files = segments.groupBy("file").agg(F.sum("n_ids").alias("ids")).select("file", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("before"))
-    placed = segments.join(files, "file").withColumn("start", F.col("before") + F.col("first"))
+    placed = segments.join(F.broadcast(files), "file").withColumn("start", F.col("before") + F.col("first"))
     return placed.select("start", "n_ids", "doc_ids", "sizes", *BINARY_COLUMNS).mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
