@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupulse.llm import exact_dedup, mixing, piece_codec, quality, simhash
-from edupulse.llm.batches import corpus_table, tokenizer_file
+from edupulse.llm.batches import corpus_table, shared_folder, tokenizer_file
 from edupulse.llm.jobs import PIECE_MODEL, held_out
-from edupulse.session import ensure_checkpoint_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -65,7 +64,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder``; each result is written and read again for the next."""
     docs = corpus_table(spark, folder, "documents")
-    place = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid4()}"
+    place = f"{shared_folder(spark)}/corpus-{uuid4()}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{place}/{number}")
         docs = spark.read.parquet(f"{place}/{number}")

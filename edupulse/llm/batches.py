@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import tempfile
 from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from edupulse.session import ensure_checkpoint_dir
@@ -14,9 +16,19 @@ from edupulse.session import ensure_checkpoint_dir
 SLICE_BYTES = 4 << 20  # text handled at once inside a task
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that all executors share; a session on one machine without one gets a temporary folder."""
+    folder = ensure_checkpoint_dir(spark)
+    if not folder and spark.sparkContext.master.startswith("local["):
+        folder = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="corpus-"))
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return folder.rstrip("/")
+
+
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of ``folder``, read through Spark so any file system works."""
-    ensure_checkpoint_dir(spark)
+    shared_folder(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -36,13 +48,11 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
     longer than the bound forms a slice of its own.
     """
     for batch in batches:
-        texts = batch.column(column).to_pylist()
-        start = size = 0
-        for i, text in enumerate(texts):
-            texts[i] = text = text or ""
-            if i > start and size + len(text) > SLICE_BYTES:
-                yield batch.slice(start, i - start), texts[start:i]
-                start, size = i, 0
-            size += len(text)
-        if start < len(texts):
-            yield batch.slice(start), texts[start:]
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+        start = held = 0
+        for i, size in enumerate([*sizes, SLICE_BYTES]):
+            if i > start and (held + size > SLICE_BYTES or i == len(sizes)):
+                part = batch.slice(start, i - start)
+                yield part, [text or "" for text in part.column(column).to_pylist()]
+                start, held = i, 0
+            held += size

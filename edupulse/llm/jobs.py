@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupulse.llm import exact_dedup, line_dedup, mixing, nearest, piece_codec, pii, quality, simhash, token_counts, token_files
-from edupulse.llm.batches import corpus_table, tokenizer_file
+from edupulse.llm.batches import corpus_table, shared_folder, tokenizer_file
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -72,7 +72,7 @@ def document_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and read them back; place, size and checksum of each."""
     docs = corpus_table(spark, folder, "documents")
-    path = f"{spark.sparkContext.getCheckpointDir()}/token-files-{uuid4()}"
+    path = f"{shared_folder(spark)}/token-files-{uuid4()}"
     token_files.write_token_files(docs, path, tokenizer_file(BYTE_TOKENIZER), end_id=0)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
