@@ -8,16 +8,18 @@ merging the characters of the two from scratch gives back exactly these two.
 A position from which the text cannot be finished is remembered in a bit
 field and never entered again.
 
-No piece spans certain character pairs (a letter and the space after it, or
-anything next to a digit in models that split digits), so a text falls into
-independent words whose encodings are kept and reused.
+No piece spans certain character pairs (a letter and the space or comma after
+it, or anything next to a digit in models that split digits), so a text falls
+into independent words whose encodings are kept and reused.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -30,7 +32,7 @@ from sentencepiece import sentencepiece_model_pb2
 from edupulse.llm.batches import text_slices
 
 SPACE = "▁"  # how SentencePiece writes a space inside pieces
-MAX_WORDS = 800_000  # remembered encodings per Python worker; forgotten all at once when full
+MAX_WORDS = 500_000  # remembered encodings per Python worker; forgotten all at once when full
 MAX_PAIRS = 1_000_000  # remembered piece-pair checks per Python worker
 
 
@@ -55,21 +57,33 @@ class PieceEncoder:
         self.texts = [p.piece for p in proto.pieces]
         self.matcher = ahocorasick.Automaton()
         for piece, i in self.pieces.items():
-            self.matcher.add_word(piece, (len(piece), i))
+            if self.merge(piece) == [piece]:  # others are never the result of merging
+                self.matcher.add_word(piece, (len(piece), i))
         self.matcher.make_automaton()
         self.words = _Remembered(self.encode_word, MAX_WORDS)
         self.fits = _Remembered(self.merges_back, MAX_PAIRS)
         self.splitter = self._word_pattern()
 
     def _word_pattern(self) -> re.Pattern:
-        """Words between which no piece can reach."""
+        """Words between which no piece can reach: runs of characters that pieces join, with the spaces before them."""
         long = [p for p in self.pieces if len(p) > 1]
-        joined = "".join(map(re.escape, sorted(set("".join(long)) - {SPACE})))
-        if not joined:
-            return re.compile(f"{SPACE}+|[^{SPACE}]")
         if any(SPACE in p.lstrip(SPACE) for p in long):
-            return re.compile(f"[{joined}{SPACE}]+|[^{joined}{SPACE}]")
-        return re.compile(f"{SPACE}*[{joined}]+|{SPACE}+|[^{joined}{SPACE}]")
+            return re.compile(".+", re.DOTALL)
+        group = {c: c for p in long for c in p if c != SPACE}
+
+        def root(c: str) -> str:
+            while group[c] != c:
+                c = group[c]
+            return c
+
+        for piece in long:
+            for a, b in pairwise(piece.lstrip(SPACE)):
+                group[root(a)] = root(b)
+        members: dict[str, str] = {}
+        for c in sorted(group):
+            members[root(c)] = members.get(root(c), "") + re.escape(c)
+        runs = [f"{SPACE}*[{m}]+" for m in sorted(members.values(), key=len, reverse=True)]
+        return re.compile("|".join([*runs, f"{SPACE}+", "."]), re.DOTALL)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text without begin or end id."""
@@ -93,42 +107,35 @@ class PieceEncoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def merges_back(self, pair: tuple[int, int]) -> bool:
-        """Whether two neighbouring pieces (or, with -1 first, one alone) survive merging anew."""
-        texts = [self.texts[i] for i in pair if i >= 0]
+        """Whether two neighbouring pieces survive merging their characters anew."""
+        texts = [self.texts[i] for i in pair]
         return self.merge("".join(texts)) == texts
 
     def encode_word(self, word: str) -> bytes:
         starts: list[list[tuple[int, int]]] = [[] for _ in word]
-        for last, match in self.matcher.iter(word):
+        for last, match in self.matcher.iter(word):  # by end, so the longest piece of each start comes last
             starts[last - match[0] + 1].append(match)
-        position, failed, taken = 0, 0, []  # taken: (position, piece, options left there)
-        options = self._longest_first(starts[0])
+        fits, position, failed, before, taken = self.fits, 0, 0, -1, []
         while position < len(word):
-            before = taken[-1][1] if taken else -1
+            options = starts[position]
             while options:
                 length, piece = options.pop()
-                if not failed >> (position + length) & 1 and (piece < 0 or self._fits(before, piece)):
-                    taken.append((position, piece, options))
-                    position += length
-                    options = self._longest_first(starts[position]) if position < len(word) else []
+                if not failed >> (position + length) & 1 and (before < 0 or fits[before, piece]):
+                    taken.append((position, before, piece))
+                    position, before = position + length, piece
                     break
             else:
+                tried = failed >> position & 1
                 failed |= 1 << position
-                if not taken:
-                    raise ValueError(f"no encoding found for {word!r}")
-                position, _, options = taken.pop()
+                if tried or self.matcher.exists(word[position]):
+                    position, before, _ = taken.pop()
+                else:  # no piece starts here: the character stands for its bytes
+                    taken.append((position, before, -1))
+                    position, before = position + 1, -1
         ids: list[int] = []
-        for at, piece, _ in taken:
+        for at, _, piece in taken:
             ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in word[at].encode()]
-        return np.array(ids, np.int32).tobytes()
-
-    def _fits(self, before: int, piece: int) -> bool:
-        return self.fits[-1, piece] and (before < 0 or self.fits[before, piece])
-
-    @staticmethod
-    def _longest_first(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
-        """Options as a stack with the longest on top; a character without a piece stands for its bytes."""
-        return sorted(matches) or [(1, -1)]
+        return array("i", ids).tobytes()
 
 
 class _Remembered(dict):
