@@ -6,6 +6,11 @@ see the pivots in a similar order lie close together, so a query reads the
 files of its own pivots, ranks the vectors by the footrule distance between
 the two orders, and compares only the best of them exactly.
 
+Equal vectors see the pivots in the same order, so the index could not choose
+among them. Each different vector is therefore indexed once, with the smallest
+ids that have it; no answer needs more of them than it has places, and one for
+the query itself.
+
 The query set meets all vectors in blocks: each task indexes one block of
 vectors and answers one block of queries, and the best answers of all blocks
 are merged.
@@ -45,19 +50,27 @@ def pivot_weights(vectors: np.ndarray, pivots: np.ndarray, listed: int) -> np.nd
     return np.ascontiguousarray(weights.T)
 
 
-def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, k: int) -> list[np.ndarray]:
-    """For each query the places in ``ids`` of its best ``k`` and their cosines, as two flat arrays with a third of query places."""
+def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, holders: list[np.ndarray], vectors: np.ndarray, pivots: np.ndarray, k: int) -> list[np.ndarray]:
+    """For each query the ids of its best ``k`` and their cosines, as two flat arrays with a third of query places.
+
+    ``vectors`` differ from each other; ``holders`` has the smallest ``k`` + 1
+    ids of each, in order.
+    """
     files, asked = pivot_weights(vectors, pivots, LISTED), pivot_weights(queries, pivots, LISTED).T
-    most = max(LEAST_RERANKED, int(RERANKED * len(ids)))
+    most = max(LEAST_RERANKED, int(RERANKED * len(vectors)))
+    first_ids = np.array([ids[0] for ids in holders])
     found = []
     for place, (own, weights) in enumerate(zip(query_ids, asked, strict=True)):
         listed = np.flatnonzero(weights)
         closeness = np.minimum(files[listed], weights[listed, None]).sum(axis=0, dtype=np.uint16)
-        best = np.argpartition(-closeness.astype(np.int32), most)[: most + 1] if most < len(ids) else np.arange(len(ids))
-        best = best[ids[best] != own]
+        best = np.argpartition(-closeness.astype(np.int32), most)[: most + 1] if most < len(vectors) else np.arange(len(vectors))
         cosines = np.einsum("ij,j->i", vectors[best], queries[place])
-        chosen = np.lexsort((ids[best], -cosines))[:k]
-        found.append((np.full(len(chosen), place), best[chosen], cosines[chosen]))
+        nearest = np.lexsort((first_ids[best], -cosines))[: k + 1]  # one of them may be held by the query alone
+        held = [holders[i] for i in best[nearest]]
+        ids, cosines = np.concatenate(held), np.repeat(cosines[nearest], [len(h) for h in held])
+        ids, cosines = ids[ids != own], cosines[ids != own]
+        chosen = np.lexsort((ids, -cosines))[:k]
+        found.append((np.full(len(chosen), place), ids[chosen], cosines[chosen]))
     return [np.concatenate(c) for c in zip(*found, strict=True)]
 
 
@@ -69,40 +82,45 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, vector: str = "
     precision), ties by smaller vec_id, and fewer than ``k`` rows where there
     are fewer candidates. Rows with a null id take no part, nor do vectors
     that are null, zero, hold a null or non-finite number, or differ in length
-    from the first pivot; rows that repeat an id are the same vector. Pivots
-    are the ``PIVOTS`` vectors with the smallest hash of their id.
+    from the one with the smallest hash of its id; rows that repeat an id are
+    the same vector. Pivots are the ``PIVOTS`` different vectors with the
+    smallest hash of their first id.
     """
     spark = vectors.sparkSession
     number = F.col("vector")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
     usable = usable.filter(F.col("vec_id").isNotNull() & number.isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
-    width = len(sample[0].vector) if sample else 0
-    pivots = np.array([r.vector for r in sample if len(r.vector) == width]).reshape(-1, max(width, 1))
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    first = usable.orderBy(F.xxhash64("vec_id"), "vec_id").select(F.size("vector").alias("width")).first()
+    width = first.width if first else 1
     usable = usable.filter(F.size("vector") == width).dropDuplicates(["vec_id"])
+    # The limit also holds before the shuffle, so a vector of very many rows is no burden for one task.
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    smallest = usable.withColumn("place", place).filter(F.col("place") <= k + 1)
+    different = smallest.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).withColumn("vec_id", F.col("ids")[0])
+    pivots = np.array([r.vector for r in different.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()]).reshape(-1, width)
+    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
     queries = usable.filter(is_query)
-    vector_blocks = max(1, -(-usable.count() // BLOCK_VECTORS))
+    vector_blocks = max(1, -(-different.count() // BLOCK_VECTORS))
     query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
 
     def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         """Give each row its block and a copy for every block of the other side."""
         block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("long").alias(own)
-        return rows.select("vec_id", "vector", block, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
+        return rows.select(*rows.columns, block, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
         schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
         if not asked.num_rows or not held.num_rows:
             return schema.empty_table()
         asked, held = asked.sort_by("vec_id"), held.sort_by("vec_id")
-        query_ids, ids = (t["vec_id"].to_numpy() for t in (asked, held))
-        place, best, cosines = nearest_in_block(query_ids, _unit_rows(asked["vector"]), ids, _unit_rows(held["vector"]), pivots, k)
-        return pa.table([query_ids[place], ids[best], cosines], schema=schema)
+        query_ids, holders = asked["vec_id"].to_numpy(), list(held["ids"].to_numpy())
+        place, ids, cosines = nearest_in_block(query_ids, _unit_rows(asked["vector"]), holders, _unit_rows(held["vector"]), pivots, k)
+        return pa.table([query_ids[place], ids, cosines], schema=schema)
 
     cell = ["query_block", "vector_block"]
-    left = dealt(queries, "query_block", query_blocks, "vector_block", vector_blocks).groupBy(*cell)
-    right = dealt(usable, "vector_block", vector_blocks, "query_block", query_blocks).groupBy(*cell)
+    left = dealt(queries.select("vec_id", "vector"), "query_block", query_blocks, "vector_block", vector_blocks).groupBy(*cell)
+    right = dealt(different, "vector_block", vector_blocks, "query_block", query_blocks).groupBy(*cell)
     found = cut_lineage(left.cogroup(right).applyInArrow(answer, "query_id long, vec_id long, score double"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -32,6 +32,18 @@ def test_most_true_neighbours_are_found(spark, monkeypatch):
     assert hits >= 0.9 * 5 * 40
 
 
+def test_copies_of_any_number_give_their_smallest_ids(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_VECTORS", 1500)
+    vectors = np.random.default_rng(2).normal(size=(4500, 16))
+    copies = np.arange(4500) % 3 == 1
+    vectors[copies] = vectors[1]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(frame, F.col("vec_id").isin(1, 7, 3001, 4498), k=5).orderBy("query_id", "rank").collect()
+    got = {query: [r.vec_id for r in found if r.query_id == query] for query in (1, 7, 3001, 4498)}
+    assert got == {1: [4, 7, 10, 13, 16], 7: [1, 4, 10, 13, 16], 3001: [1, 4, 7, 10, 13], 4498: [1, 4, 7, 10, 13]}
+    assert all(np.isclose(r.score, 1) for r in found)
+
+
 def test_unusable_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [2.0, 0.1]), (2, None), (3, [0.0, 0.0]), (4, [nan, 1.0]), (5, [inf, 1.0]), (6, [None, 1.0]), (7, []), (None, [1.0, 0.0]), (1, [2.0, 0.1]), (8, [0.0, 3.0])]
