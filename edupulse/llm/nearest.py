@@ -81,9 +81,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, vector: str = "
     Returns query_id, rank (from 1), vec_id and score (cosine in double
     precision), ties by smaller vec_id, and fewer than ``k`` rows where there
     are fewer candidates. Rows with a null id take no part, nor do vectors
-    that are null, zero, hold a null or non-finite number, or differ in length
-    from the one with the smallest hash of its id; rows that repeat an id are
-    the same vector. Pivots are the ``PIVOTS`` different vectors with the
+    that are null, zero, hold a null or non-finite number, or do not have the
+    most frequent length (of equally frequent ones the smallest); rows that
+    repeat an id are the same vector. Pivots are the ``PIVOTS`` different vectors with the
     smallest hash of their first id.
     """
     spark = vectors.sparkSession
@@ -91,7 +91,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, vector: str = "
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
     usable = usable.filter(F.col("vec_id").isNotNull() & number.isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    first = usable.orderBy(F.xxhash64("vec_id"), "vec_id").select(F.size("vector").alias("width")).first()
+    first = usable.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     width = first.width if first else 1
     usable = usable.filter(F.size("vector") == width).dropDuplicates(["vec_id"])
     # The limit also holds before the shuffle, so a vector of very many rows is no burden for one task.

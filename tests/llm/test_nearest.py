@@ -51,3 +51,12 @@ def test_unusable_vectors_take_no_part(spark):
     found = nearest.nearest_neighbours(frame, F.col("vec_id") % 2 == 0).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(0, 1, 1), (0, 2, 8), (8, 1, 1), (8, 2, 0)]
     assert nearest.nearest_neighbours(frame.limit(0), F.col("vec_id") % 2 == 0).count() == 0
+
+
+def test_the_most_frequent_length_counts(spark):
+    # Made-up vectors; every third one is cut short.
+    for cut in range(3):
+        rows = [(i, [1.0, float(i)] if i % 3 == cut else [1.0, float(i), 1.0]) for i in range(30)]
+        frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        found = nearest.nearest_neighbours(frame, F.lit(True), k=1)
+        assert {r.query_id for r in found.collect()} == {i for i in range(30) if i % 3 != cut}
