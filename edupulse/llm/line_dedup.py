@@ -1,10 +1,12 @@
 """Boilerplate lines of web sites, found by how often a site's pages repeat them.
 
-Menus, banners and footers stand on most pages of a site but rarely on other
+Menus, banners and footers repeat on the pages of a site but rarely on other
 sites, so a line is judged within its host: the pages that contain it,
-divided by all pages of the host. Lines above a ratio are dropped. Only
+divided by all pages of the host. Lines above a ratio are dropped. The ratio
+is low, since sections of a site have their own menus, and adverts and footers
+change: each stands on a few percent of the pages, most lines of articles on one. Only
 (host, line hash) pairs are shuffled; what remains of them is short, since a
-host cannot have many lines that stand on a large part of its pages.
+host has at most fifty times as many such lines as an average page has lines.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ def host_of(url: Column | str) -> Column:
     return F.lower(F.try_parse_url(url, F.lit("HOST")))
 
 
-def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 3) -> DataFrame:
+def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.02, min_pages: int = 3) -> DataFrame:
     """Drop the lines that stand on more than ``max_ratio`` of their host's pages.
 
     ``pages`` has page_id, host and lines (array of string). A line must also

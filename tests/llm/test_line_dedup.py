@@ -14,6 +14,12 @@ def test_lines_are_judged_within_their_site(spark):
     assert len(got) == len(rows) and ld.drop_site_boilerplate(pages.limit(0)).count() == 0
 
 
+def test_lines_of_a_part_of_the_site_are_dropped(spark):
+    rows = [(i, "big.example", [f"story {i}", f"quoted {i // 2}", f"footer {i // 5}"]) for i in range(100)]
+    pages = spark.createDataFrame(rows, "page_id long, host string, lines array<string>")
+    assert {r.page_id: r.lines for r in ld.drop_site_boilerplate(pages).collect()} == {i: lines[:2] for i, _, lines in rows}
+
+
 def test_visible_lines_and_hosts(spark):
     html = "<html><style>p{}</style><body><!-- ad\n1 --><p>One &amp; <b>two</b></p><script>var t='</p>';</script><div>  three<br>four</div> "
     row = spark.createDataFrame([(html, "HTTPS://WWW.Example.com:80/a?b")], "html string, url string")
