@@ -10,7 +10,8 @@ until they settle let a mention take the label of the datum it repeats.
 
 The weights are learned from the corpus itself. Matches teach how each kind
 looks; matches hidden from their pattern but linked to a copy of themselves
-teach how much a repetition tells.
+teach how much a repetition tells. Some kinds are rare, so texts are chosen for each
+kind, and all kinds weigh the same.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edupulse.llm.batches import text_slices
@@ -37,6 +38,7 @@ NAME = re.compile(r"[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)+")  # dotted names, a
 HINT = re.compile("[@0-9]")  # no pattern matches without one of these
 TAIL = 7  # digits at the end that two writings of one number share
 ROUNDS = 20  # rounds of message passing at most
+TEXTS_PER_KIND = 500  # texts to learn each kind from, where there are so many
 
 Span = tuple[int, int, int]  # start, end, kind
 
@@ -147,9 +149,10 @@ def train_field(texts: list[str], steps: int = 300, rate: float = 0.5, decay: fl
     """Learn the weights by pseudo-likelihood: each node's label given its looks and its neighbours' labels.
 
     Every match also serves with its pattern hidden: alone, it is no evidence
-    (other); linked to a copy of itself, it has the copy's label.
+    (other); linked to a copy of itself, it has the copy's label. The nodes of
+    each kind, and those that no pattern matches, have the same weight in total.
     """
-    rows, labels = [], []
+    rows, labels, kinds = [], [], []
     width = OTHER + 1
     one = np.eye(width)
     for text in texts:
@@ -163,21 +166,37 @@ def train_field(texts: list[str], steps: int = 300, rate: float = 0.5, decay: fl
                 hidden = _shape(text, (a, b, OTHER))
                 rows += [[*hidden, *near, *np.zeros(width)], [*hidden, *near, *one[kind]]]
                 labels += [OTHER, kind]
+            kinds += [kind] * (len(rows) - len(kinds))
     size = len(KINDS) + 6
     weights = np.zeros((size + 2 * width, width))
     if rows:
         x, y = np.array(rows), one[labels]
+        share = 1 / np.bincount(kinds)[kinds]
+        share = (share / share.sum())[:, None]
         for _ in range(steps):
             odds = np.exp(x @ weights)
-            weights -= rate * (x.T @ (odds / odds.sum(axis=1, keepdims=True) - y) / len(x) + decay * weights)
+            weights -= rate * (x.T @ (share * (odds / odds.sum(axis=1, keepdims=True) - y)) + decay * weights)
     looks, neighbour, repeated = np.split(weights, [size, size + width])
     return SkipChainField(looks, neighbour, repeated)
 
 
-def fit_field(docs: DataFrame, max_documents: int = 2000) -> SkipChainField:
-    """Train on at most ``max_documents`` documents with a digit and an @ or +, those with the smallest hash of doc_id."""
-    rows = docs.select("doc_id", "text").filter(F.col("text").rlike(r"[@+0-9]") & F.col("text").rlike(r"[0-9]{2}"))
-    chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+def fit_field(docs: DataFrame, texts_per_kind: int = TEXTS_PER_KIND) -> SkipChainField:
+    """Train on ``texts_per_kind`` different texts with a match of each kind, or on all where there are fewer.
+
+    They are those with the smallest hash. Only hashes are shuffled to choose them.
+    """
+
+    def kinds_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_slices(batches):
+            held = [sorted({s[2] for s in pattern_spans(t)}) if HINT.search(t) else [] for t in texts]
+            keys = np.repeat(part.column("key").to_numpy(), [len(kinds) for kinds in held])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([k for kinds in held for k in kinds], pa.int32())], ["key", "kind"])
+
+    keyed = docs.select(F.xxhash64("text").alias("key"), "text")
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("key"))
+    matched = keyed.mapInArrow(kinds_held, "key long, kind int").distinct().withColumn("place", place)
+    keys = {r.key for r in matched.filter(F.col("place") <= texts_per_kind).collect()}
+    chosen = keyed.filter(F.col("key").isin(keys)).dropDuplicates(["key"]).orderBy("key")
     return train_field([r.text for r in chosen.toLocalIterator()])
 
 

@@ -41,6 +41,24 @@ def test_texts_without_a_match_stay_clean(field):
         assert pii.find_spans(text, field) == ([], [])
 
 
+REPEATED_CARD = "Card 4111111111111111 was charged. " + "Later on. " * 50 + "Was it 4111.1111.1111.1111?"
+
+
+def test_a_rare_kind_is_learned():
+    common = [f"Write to user{i}@mail.example.com or call +1 555 010 {1000 + i}, from 10.0.0.{i}." for i in range(60)]
+    rare = [f"Paid with {card}." for card in ("5500005555555559", "4012888888881881", "4222222222222220")]
+    _, added = pii.find_spans(REPEATED_CARD, pii.train_field(common + rare))
+    assert _found(REPEATED_CARD, added) == [("card", "4111.1111.1111.1111")]
+
+
+def test_texts_of_every_kind_are_chosen(spark):
+    texts = [f"Item {i} costs {i % 90 + 10}, says user{i}@mail.example.com." for i in range(5000)]
+    texts += ["Paid with 5500005555555559.", "Paid with 4012888888881881."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    _, added = pii.find_spans(REPEATED_CARD, pii.fit_field(docs))
+    assert _found(REPEATED_CARD, added) == [("card", "4111.1111.1111.1111")]
+
+
 def test_documents(spark, odd_documents, no_documents):
     docs = spark.createDataFrame(list(enumerate([*EXAMPLES, None])), "doc_id long, text string")
     field = pii.fit_field(docs)
