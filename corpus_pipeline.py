@@ -1,8 +1,9 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode a corpus.
 
 Each stage takes the session, the documents that its predecessor kept and the
-folder of the other tables. Documents are known by doc_id: rows without one
-are left out from the second stage on, and rows that repeat one count once.
+folder of the other tables. Documents are known by a hash of doc_id and text,
+so those without a doc_id, or with one that other texts share, take part like
+any other; rows that repeat both count once.
 """
 
 from __future__ import annotations
@@ -18,6 +19,26 @@ from edupulse.llm.batches import corpus_table, shared_folder, tokenizer_file
 from edupulse.llm.jobs import PIECE_MODEL, held_out
 
 
+KEY = "_document_key"
+
+
+def with_key(docs: DataFrame) -> DataFrame:
+    """Documents with a key of their own."""
+    return docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """What operators need of keyed documents, with the key as doc_id."""
+    return docs.select(F.col(KEY).alias("doc_id"), "text", "source")
+
+
+def first_of_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The keyed document with the smallest doc_id of every group; ``groups`` has the key and group of each."""
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", KEY)
+    staying = docs.select(KEY, "doc_id").join(groups, KEY).groupBy("group").agg(F.min_by(KEY, order).alias(KEY))
+    return docs.join(staying, KEY, "left_semi").dropDuplicates([KEY]).drop(KEY)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.fit_quality(docs, corpus_table(spark, folder, "labels").filter(~held_out()))
@@ -26,22 +47,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group with equal text."""
-    staying = exact_dedup.exact_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(staying, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    keyed = with_key(docs)
+    found = exact_dedup.exact_duplicates(by_key(keyed))
+    return first_of_groups(keyed, found.select(F.col("doc_id").alias(KEY), F.col("keep_id").alias("group"))).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group with nearly the same fingerprint."""
-    staying = simhash.near_duplicates(docs, shingle_words=3, max_bits=3).filter("doc_id = component_id").select("doc_id")
-    return docs.join(staying, "doc_id", "left_semi").select(docs.columns)
+    keyed = with_key(docs)
+    found = simhash.near_duplicates(by_key(keyed), shingle_words=3, max_bits=3)
+    return first_of_groups(keyed, found.select(F.col("doc_id").alias(KEY), F.col("component_id").alias("group"))).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, cut where it takes only a part."""
-    taken = mixing.mix_sources(docs, mixing.source_weights(docs)).filter("taken > 0").dropDuplicates(["doc_id"]).alias("t")
+    keyed = with_key(docs)
+    taken = mixing.mix_sources(by_key(keyed), mixing.source_weights(docs)).filter("taken > 0").dropDuplicates(["doc_id"]).alias("t")
     texts = F.explode(mixing.taken_texts(F.col("d.text"), F.col("t.passes"), F.col("t.runs"))).alias("text")
     columns = [texts if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
-    mixed = docs.alias("d").join(taken, F.col("d.doc_id") == F.col("t.doc_id")).select(columns)
+    mixed = keyed.alias("d").join(taken, F.col(f"d.{KEY}") == F.col("t.doc_id")).select(columns)
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed

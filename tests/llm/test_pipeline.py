@@ -38,6 +38,14 @@ def test_stages_follow_each_other(spark, scratch_dir):
     assert all(r.n_chars == len(r.text) for r in docs.collect())
 
 
+def test_documents_without_an_id_of_their_own_stay(spark, scratch_dir):
+    rows = [(None, "a tale of seven grey ships"), (None, "how bread is made at home"), (7, "the long road to the north"), (7, "what owls do by night"), (8, "what  owls do by night"), (7, "what owls do by night")]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string")
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix):
+        docs = spark.createDataFrame(stage(spark, docs, scratch_dir).collect(), docs.schema)
+        assert sorted(r.text for r in docs.collect()) == sorted(text for _, text in rows[:4])
+
+
 def test_the_result_decodes_to_documents(spark, scratch_dir):
     _corpus(spark, scratch_dir)
     library = sentencepiece.SentencePieceProcessor(model_proto=tokenizer_file(corpus_pipeline.PIECE_MODEL))
