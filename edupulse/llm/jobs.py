@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupulse.llm import exact_dedup, line_dedup, mixing, nearest, piece_codec, pii, quality, simhash, token_counts, token_files
+from edupulse.llm import exact_dedup, line_dedup, merkle, mixing, nearest, piece_codec, pii, quality, simhash, token_counts, token_files
 from edupulse.llm.batches import corpus_table, shared_folder, tokenizer_file
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -90,3 +90,17 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of every group with equal text."""
     return exact_dedup.exact_duplicates(corpus_table(spark, folder, "documents"))
+
+
+def checked_manifest(docs: DataFrame) -> DataFrame:
+    """Merkle root and proof of every document, and whether its received copy still leads to the root.
+
+    ``docs`` are documents with a further column received_text: the text as it arrived elsewhere.
+    """
+    about = ["doc_id", "source", "lang", "n_chars"]
+    received = merkle.leaf_hash(*about, "received_text").alias("received")
+    proven = merkle.merkle_proofs(docs, merkle.leaf_hash(*about, "text"), keep=["doc_id", received])
+    siblings = F.array_join(F.transform("proof", lambda run: F.concat(run["before"], run["after"])), "")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), merkle.folded_root("received", "proof").alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
