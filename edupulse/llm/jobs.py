@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupulse.llm import exact_dedup, line_dedup, merkle, mixing, nearest, piece_codec, pii, quality, simhash, token_counts, token_files
+from edupulse.llm import exact_dedup, lexical_search, line_dedup, merkle, mixing, nearest, piece_codec, pii, quality, simhash, token_counts, token_files
 from edupulse.llm.batches import corpus_table, shared_folder, tokenizer_file
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -104,3 +104,8 @@ def checked_manifest(docs: DataFrame) -> DataFrame:
     return proven.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), merkle.folded_root("received", "proof").alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, to find leaked test questions."""
+    return lexical_search.best_documents(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"), k=20)
