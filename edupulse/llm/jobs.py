@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupulse.llm import exact_dedup, lexical_search, line_dedup, merkle, mixing, nearest, piece_codec, pii, quality, simhash, token_counts, token_files
+from edupulse.llm import exact_dedup, lexical_search, line_dedup, merkle, mixing, nearest, passage_dedup, piece_codec, pii, quality, simhash, token_counts, token_files
 from edupulse.llm.batches import corpus_table, shared_folder, tokenizer_file
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -109,3 +109,9 @@ def checked_manifest(docs: DataFrame) -> DataFrame:
 def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty documents that share most with each benchmark item, to find leaked test questions."""
     return lexical_search.best_documents(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"), k=20)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document once passages of earlier ones are removed."""
+    left = passage_dedup.remove_repeats(corpus_table(spark, folder, "documents"), match=50)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
