@@ -8,7 +8,8 @@ Anchors that only one document holds are dropped. Around the others, pieces
 with the same anchor meet in one task, and that task sorts their suffixes
 column by column: each round puts one more symbol of every piece before its
 last suffix and updates the Burrows-Wheeler transform and the lengths of
-common prefixes in one pass. Suffixes that share ``match`` bytes then stand
+common prefixes in one pass. Pieces without a relative are known by a longer
+anchor and left out. Suffixes that share ``match`` bytes then stand
 side by side, and the document with the smallest doc_id keeps its copy.
 
 Texts are spread over slices by their content. What a slice knows to repeat
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 MATCH = 50  # bytes that two documents must share in a row
 ANCHOR = 20  # bytes of an anchor
+SPARE = 6  # an anchor may be so much shorter than a match when pieces are compared before sorting
 SLICE_BYTES = 8 << 20  # text in one slice on average
 LONGEST_RUN = 64  # strings that one piece holds at most
 HASHED_AT_ONCE = 1 << 16
@@ -34,21 +36,21 @@ START = 255  # stands for the symbol before a piece; no byte of UTF-8 text has t
 NO_ID = np.iinfo(np.int64).max
 
 
-def least_hashes(data: np.ndarray, match: int) -> np.ndarray:
-    """For each string of ``match`` bytes in ``data``, the hash of its anchor."""
+def least_hashes(data: np.ndarray, match: int, anchor: int = ANCHOR) -> np.ndarray:
+    """For each string of ``match`` bytes in ``data``, the hash of its anchor of ``anchor`` bytes."""
     count = max(len(data) - match + 1, 0)
     found = np.empty(count, np.uint64)
     for start in range(0, count, HASHED_AT_ONCE):
         part = data[start : min(start + HASHED_AT_ONCE, count) + match - 1]
         words = np.ndarray(len(part) - 7, "<u8", part, strides=(1,))  # the eight bytes at every place
-        places = len(part) - ANCHOR + 1
+        places = len(part) - anchor + 1
         least = words[:places] * np.uint64(0x9E3779B97F4A7C15)
-        for shift, factor in ((8, 0xBF58476D1CE4E5B9), (ANCHOR - 8, 0x94D049BB133111EB)):
+        for shift in (*range(8, anchor - 8, 8), anchor - 8):
             least ^= least >> np.uint64(31)
             least += words[shift : shift + places]
-            least *= np.uint64(factor)
+            least *= np.uint64(0xBF58476D1CE4E5B9)
         least ^= least >> np.uint64(32)
-        width, wanted = 1, match - ANCHOR + 1
+        width, wanted = 1, match - anchor + 1
         while width < wanted:
             step = min(width, wanted - width)
             least = np.minimum(least[:-step], least[step:])
@@ -125,8 +127,9 @@ def _column_sorted(data: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> tup
         added = np.flatnonzero(owner >= 0)
         whose = owner[added]
         # An added suffix changes the common prefix of its own place and of the next one.
-        touched = np.union1d(added, added + 1)
-        touched = touched[touched < len(order)]
+        touched = np.zeros(len(order) + 1, bool)
+        touched[added] = touched[added + 1] = True
+        touched = np.flatnonzero(touched[:-1])
         shared = _common_after(before, common, order, touched)
         kept = np.ones(pieces + len(order), bool)
         kept[pieces + added] = False
@@ -156,8 +159,25 @@ def _common_after(before: np.ndarray, common: np.ndarray, order: np.ndarray, tou
     return shared
 
 
+def _related(pieces: list[bytes], first_ids: np.ndarray, match: int) -> np.ndarray:
+    """The pieces that have a long anchor in common with a piece of another id; all others share no string."""
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    counts = np.array([len(p) - match + 1 for p in pieces], np.int64)
+    piece = np.repeat(np.arange(len(pieces)), counts)
+    hashes = least_hashes(data, match, match - SPARE)[_ranges(np.cumsum(counts + match - 1) - counts - match + 1, counts)]
+    order = np.argsort(hashes)
+    first = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+    ids = first_ids[piece[order]]
+    several = np.minimum.reduceat(ids, first) < np.maximum.reduceat(ids, first)
+    return np.unique(piece[order[np.repeat(several, np.diff(first, append=len(order)))]])
+
+
 def repeated_strings(pieces: list[bytes], first_ids: np.ndarray, match: int) -> tuple[np.ndarray, np.ndarray]:
     """Strings of ``match`` bytes that also stand in a piece with a smaller id: the piece and the place in it."""
+    related = _related(pieces, first_ids, match)
+    if not len(related):
+        return related, related
+    pieces, first_ids = [pieces[i] for i in related], first_ids[related]
     data = np.frombuffer(b"".join(pieces), np.uint8)
     sizes = np.array([len(p) for p in pieces], np.int64)
     before, common = _column_sorted(data, np.cumsum(sizes), sizes)
@@ -175,7 +195,7 @@ def repeated_strings(pieces: list[bytes], first_ids: np.ndarray, match: int) ->
     least = np.full(len(before) + 1, NO_ID)
     np.minimum.at(least, group, first_ids[piece])
     covered = least[group] < first_ids[piece]
-    return piece[covered], offset[covered]
+    return related[piece[covered]], offset[covered]
 
 
 def remove_repeats(docs: DataFrame, match: int = MATCH, slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -189,8 +209,8 @@ def remove_repeats(docs: DataFrame, match: int = MATCH, slice_bytes: int = SLICE
     all others and takes nothing from any; texts that share a doc_id take
     nothing from each other. Other columns are ignored whatever their names.
     """
-    if match < ANCHOR + 4 or match + LONGEST_RUN > START:
-        raise ValueError(f"match must lie between {ANCHOR + 4} and {START - LONGEST_RUN}")
+    if match < ANCHOR + SPARE or match + LONGEST_RUN > START:
+        raise ValueError(f"match must lie between {ANCHOR + SPARE} and {START - LONGEST_RUN}")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = math.ceil(total / slice_bytes) or 1
     number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)).cast("int")

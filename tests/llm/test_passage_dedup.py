@@ -54,7 +54,7 @@ def test_passages_shared_by_random_texts(spark, slice_bytes):
     assert removal(docs, slice_bytes=slice_bytes) == plain_removal(rows, 50)
 
 
-@pytest.mark.parametrize("match", [24, 50])
+@pytest.mark.parametrize("match", [26, 50])
 def test_odd_documents(odd_documents, match):
     rows = [tuple(r) for r in odd_documents.select("doc_id", "text").collect()]
     rows = [(i, t) for i, t in rows]
