@@ -7,14 +7,14 @@ produce such labels with k-means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edupulse.operators import recommendations as rc
 from edupulse.operators import segments as sg
 from edupulse.plans.feature_jobs import weekly_features
 from edupulse.session import cut_lineage
-from edupulse.sources.tables import write_parquet_table
+from edupulse.sources.tables import read_table, write_parquet_table
 
 SEED = 42
 
@@ -117,40 +117,38 @@ def run_cluster_students(spark: SparkSession, source_dir: str, model_dir: str, k
     return spark.read.parquet(f"{model_dir}/assignments")
 
 
+def recommend_among_peers(weekly: DataFrame, peers: DataFrame, k: int = 4, restarts: int = 10) -> DataFrame:
+    """Recommendations from segments, correlations and targets within each group of peers.
+
+    ``peers`` has student_id and an int column group; students without a group get nothing.
+    """
+    weekly = cut_lineage(weekly.join(peers, "student_id"))
+    profile = sg.student_profile(weekly, sg.CORE_FEATURES).join(peers, "student_id")
+    points = cut_lineage(sg.standardize_points(profile, sg.CORE_FEATURES, ["group"]))
+    labels = cut_lineage(sg.segment_peers(points, k, restarts, SEED, sg.CORE_FEATURES))
+    # A segment of one group is another than that of the next.
+    numbered = labels.select("student_id", (F.col("group") * k + F.col("cluster_id")).alias("cluster_id"))
+    recs = rc.recommend(weekly.drop("group").join(numbered, "student_id"))
+    return recs.withColumn("cluster_id", F.col("cluster_id") % k).withColumn("cluster_name", sg.segment_name(F.col("cluster_id"))).select(
+        "student_id", "cluster_id", "cluster_name", "rank", "behaviour", "action_type", "current_value",
+        "target_value", "correlation", "expected_gain_pct",
+    )
+
+
 def recommend_all(spark: SparkSession, source_dir: str, scope: str = "all") -> DataFrame:
     """Recommendations for every student with the four-group segmentation.
 
     ``scope='all'`` compares each student with all students; ``'cohort'``
-    segments, correlates and sets targets within each cohort, by running the
-    same plan on each cohort's students.
+    segments, correlates and sets targets within each cohort, those without
+    one being a cohort of their own.
     """
     weekly = weekly_features(spark, source_dir)
     if scope == "all":
-        groups = [weekly]
-    elif scope == "cohort":
-        from edupulse.sources.tables import read_table
-
-        members = read_table(spark, source_dir, "students").select("student_id", "cohort_id")
-        cohorts = [r["cohort_id"] for r in members.select("cohort_id").distinct().collect()]  # one row per cohort
-        groups = [
-            weekly.join(members.filter(F.col("cohort_id").eqNullSafe(F.lit(c))).select("student_id"), "student_id", "left_semi")
-            for c in cohorts
-        ]
-    else:
+        return recommend_among_peers(weekly, weekly.select("student_id").distinct().withColumn("group", F.lit(0)))
+    if scope != "cohort":
         raise ValueError("scope must be 'all' or 'cohort'")
-    outs = []
-    for rows in groups:
-        profile = sg.student_profile(rows, sg.CORE_FEATURES)
-        labels, names, _, _ = sg.segment(cut_lineage(sg.standardize_points(profile, sg.CORE_FEATURES)), 4, 10, SEED,
-                                         sg.CORE_FEATURES)
-        attached = sg.attach_clusters(rows, labels.select("student_id", "cluster_id"), names)
-        recs = rc.recommend(attached, rows).join(F.broadcast(names.select("cluster_id", "cluster_name")), "cluster_id", "left")
-        # Each peer group's plan is materialised so the union does not stack every group's plan.
-        outs.append(cut_lineage(recs.select(
-            "student_id", "cluster_id", "cluster_name", "rank", "behaviour", "action_type", "current_value",
-            "target_value", "correlation", "expected_gain_pct",
-        )))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+    members = read_table(spark, source_dir, "students").groupBy("student_id").agg(F.min("cohort_id").alias("cohort_id"))
+    order = F.row_number().over(Window.orderBy("cohort_id"))  # a row per cohort
+    cohorts = members.select("cohort_id").distinct().withColumn("group", order)
+    same = members["cohort_id"].eqNullSafe(cohorts["cohort_id"])
+    return recommend_among_peers(weekly, members.join(F.broadcast(cohorts), same).select("student_id", "group"))

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from helpers import assert_frames_match, data_dir, duck, spark_rows
 from edupulse.operators import model_prep_sql, segments_sql
 from edupulse.operators import segments as sg
+from edupulse.operators import kmeans
 from edupulse.plans import model_jobs, segment_jobs
+from edupulse.plans.feature_jobs import weekly_features
+from edupulse.sources.tables import read_table
 
 LABEL_QUERIES = [
     ("name_clusters", ["cluster_id"]),
@@ -147,3 +150,28 @@ def test_recommend_all_follows_its_own_segments(spark):
         fallback = list(g["behaviour"]) == ["login_count", "videos_watched", "quiz_attempts"][: len(g)] and corr[0] == 0.4
         if not fallback:
             assert np.all(corr > 0) and np.all(np.diff(corr) <= 0)
+
+
+def test_recommendations_within_a_cohort_are_those_of_the_cohort_alone(spark):
+    folder = data_dir("sf0.01")
+    got = spark_rows(segment_jobs.recommend_all(spark, folder, scope="cohort"))
+    cohort = {r.student_id: r.cohort_id for r in read_table(spark, folder, "students").collect()}
+    weekly = weekly_features(spark, folder)
+    assert set(got["student_id"]) == {r.student_id for r in weekly.select("student_id").distinct().collect()}
+    for number in (1, 2, None):
+        alone = [s for s, c in cohort.items() if c == number]
+        peers = spark.createDataFrame([(s, 0) for s in alone], "student_id long, group int")
+        of_cohort = got[got["student_id"].isin(alone)].reset_index(drop=True)
+        assert len(of_cohort)
+        assert_frames_match(segment_jobs.recommend_among_peers(weekly, peers), of_cohort, ["student_id", "rank"], tol=1e-9)
+
+
+def test_kmeans_of_many_points_settles_after_a_start_from_few(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "START_POINTS", 40)
+    points = segment_jobs.core_points(spark, data_dir("sf0.1")).withColumn("group", (F.col("student_id") % 2).cast("int"))
+    fits = kmeans.best_fits(points, sg.CORE_FEATURES, [2, 5], 3, 1)
+    assert [(f.group, f.k) for f in fits] == [(0, 2), (0, 5), (1, 2), (1, 5)]
+    labels = kmeans.assign(points, sg.CORE_FEATURES, fits)
+    for f in fits:
+        own = labels.filter((F.col("group") == f.group) & (F.col("k") == f.k)).select("student_id", "cluster_id")
+        _check_kmeans_laws(points.drop("group"), own, f.k, sg.CORE_FEATURES)
