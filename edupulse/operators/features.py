@@ -53,20 +53,16 @@ def _count_type(*types: str) -> Column:
     return F.count_if(F.col("event_type").isin(list(types))).cast("int")
 
 
-def weekly_features(events: DataFrame) -> DataFrame:
-    """One row of nine measures per student and active week.
+def weekly_sums(events: DataFrame) -> DataFrame:
+    """Sums and counts per student and week from which the weekly measures follow; sums of parts of the events add up.
 
-    Counts of logins, videos, quiz attempts, forum posts and replies, on-time
-    and late assignments; minutes of login sessions (2 places, 0 when none);
-    quiz pass rate as passes over attempts (4 places, uncapped, null without
-    attempts); mean of every non-null score (2 places). Scores are summed as
-    decimals so the result does not depend on the order of addition.
-    Rows with a null student or week are ignored.
+    Scores are summed as decimals so the result does not depend on the order
+    of addition. Rows with a null student or week are ignored.
     """
     ev = events if "week_start" in events.columns else events.withColumn("week_start", week_start("event_ts"))
     ev = ev.filter(F.col("student_id").isNotNull() & F.col("week_start").isNotNull())
     is_login = F.col("event_type") == F.lit("login")
-    agg = ev.groupBy("student_id", "week_start").agg(
+    return ev.groupBy("student_id", "week_start").agg(
         _count_type("login").alias("login_count"),
         F.sum(F.when(is_login, F.col("duration_sec").cast("long"))).alias("_login_sec"),
         _count_type("video_view").alias("videos_watched"),
@@ -78,7 +74,17 @@ def weekly_features(events: DataFrame) -> DataFrame:
         _count_type("assignment_submit").alias("assignments_on_time"),
         _count_type("assignment_late").alias("assignments_late"),
     )
-    return agg.select(
+
+
+def merge_weekly_sums(parts: DataFrame) -> DataFrame:
+    """One row per student and week from sums of several parts of the events."""
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in parts.schema if f.name not in ("student_id", "week_start")]
+    return parts.groupBy("student_id", "week_start").agg(*sums)
+
+
+def weekly_measures(sums: DataFrame) -> DataFrame:
+    """The nine weekly measures from their sums; see :func:`weekly_features`."""
+    return sums.select(
         "student_id",
         "week_start",
         "login_count",
@@ -97,6 +103,17 @@ def weekly_features(events: DataFrame) -> DataFrame:
     )
 
 
+def weekly_features(events: DataFrame) -> DataFrame:
+    """One row of nine measures per student and active week.
+
+    Counts of logins, videos, quiz attempts, forum posts and replies, on-time
+    and late assignments; minutes of login sessions (2 places, 0 when none);
+    quiz pass rate as passes over attempts (4 places, uncapped, null without
+    attempts); mean of every non-null score (2 places).
+    """
+    return weekly_measures(weekly_sums(events))
+
+
 def student_window() -> Window:
     return Window.partitionBy("student_id").orderBy("week_start")
 
