@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 from edupulse.session import cut_lineage
 
 ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
-HIDDEN = r"(?is)<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>"
-BREAKS = r"(?i)<(?:br|hr|/?(?:p|div|li|ul|ol|h[1-6]|tr|td|th|table|title|head|body|nav|article|section|header|footer|aside|main|blockquote|pre))\b[^>]*>"
+#: What a browser does not show; a comment or script that is never closed runs to the end of the page.
+HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|template|noscript)\b.*?(?:</\1\s*+>|\z)"
+BREAKS = r"(?i)<(?:br|hr|/?(?:p|div|li|ul|ol|h[1-6]|tr|td|th|table|title|head|body|nav|article|section|header|footer|aside|main|blockquote|pre))\b[^<>]*>"
+BLANKS = " \t\r\f\v"
 
 
 def html_lines(html: Column | str) -> Column:
     """Visible lines of a page: one per block element, trimmed, empty ones left out. Null gives no lines."""
     text = F.coalesce(F.col(html) if isinstance(html, str) else html, F.lit(""))
-    text = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, HIDDEN, ""), BREAKS, "\n"), r"<[^>]*>", "")
+    text = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, HIDDEN, ""), BREAKS, "\n"), r"<[^<>]*>", "")
     for entity, character in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.filter(F.transform(F.split(text, r"\s*\n\s*"), lambda line: F.trim(line)), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line, F.lit(BLANKS))), lambda line: line != "")
 
 
 def host_of(url: Column | str) -> Column:
@@ -52,6 +54,8 @@ def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.02, min_pages:
     counts = hosted.select("host", F.explode(hashes).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("holding")).filter(F.col("holding") >= min_pages)
     frequent = counts.join(totals, "host").filter(F.col("holding") > F.col("pages") * max_ratio)
     by_host = frequent.groupBy("host").agg(F.collect_set("line").alias("boilerplate"))
+    # Written out, they are shuffled anew for the join, and the pages of a very large host can be split there.
+    by_host = cut_lineage(by_host)
     known = F.coalesce("boilerplate", F.array().cast("array<bigint>"))
     kept = F.filter("lines", lambda line: ~F.array_contains(known, F.xxhash64(line)))
     return pages.join(by_host, "host", "left").select(

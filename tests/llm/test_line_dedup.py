@@ -1,5 +1,9 @@
 """Boilerplate lines of small made-up sites."""
 
+import random
+import time
+from collections import Counter
+
 from edupulse.llm import line_dedup as ld
 
 
@@ -27,3 +31,20 @@ def test_visible_lines_and_hosts(spark):
     assert found.lines == ["One & two", "three", "four"] and found.host == "www.example.com"
     empty = spark.createDataFrame([(None, "no url"), ("", None)], "html string, url string")
     assert [tuple(r) for r in empty.select(ld.html_lines("html"), ld.host_of("url")).collect()] == [([], None)] * 2
+
+
+def test_long_odd_pages_take_seconds_at_most(spark):
+    parts = [" ", "<!--", "<script>", "<", "<p", "</script ", "\t\n"]
+    pages = spark.createDataFrame([("<p>seen</p>" + part * 200_000,) for part in parts], "html string")
+    start = time.monotonic()
+    found = [r.lines[0] for r in pages.select(ld.html_lines("html").alias("lines")).collect()]
+    assert found == ["seen"] * len(parts) and time.monotonic() - start < 120
+
+
+def test_random_sites_against_counting_every_line(spark):
+    rng = random.Random(6)
+    rows = [(i, rng.choice(["a", "a", "a", "b", None]), [f"line {int(rng.paretovariate(0.5)) % 400}" for _ in range(rng.randint(0, 12))]) for i in range(400)]
+    pages_of, holding = Counter(h for _, h, _ in rows), Counter((h, line) for _, h, lines in rows for line in set(lines))
+    stays = lambda h, line: h is None or holding[h, line] < 3 or holding[h, line] <= 0.02 * pages_of[h]
+    pages = spark.createDataFrame(rows, "page_id long, host string, lines array<string>")
+    assert {r.page_id: r.lines for r in ld.drop_site_boilerplate(pages).collect()} == {i: [x for x in lines if stays(h, x)] for i, h, lines in rows}
