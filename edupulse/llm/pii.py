@@ -17,6 +17,7 @@ kind, and all kinds weigh the same.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,12 +30,14 @@ from edupulse.llm.batches import text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)  # label of what is no personal data
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+LOCAL_PART = f"{string.ascii_letters}{string.digits}._%+-"  # characters before the @ of an address
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# Patterns begin where a run of their first characters begins, so that long runs are read once.
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NUMBER = re.compile(r"[0-9](?:[\x20().-]{0,2}[0-9]){6,}")  # at least seven digits, spaced in any way
-NAME = re.compile(r"[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)+")  # dotted names, as before the @ of an address
+NAME = re.compile(r"(?<![A-Za-z0-9_%+-])[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)+")  # dotted names, as before the @ of an address
 HINT = re.compile("[@0-9]")  # no pattern matches without one of these
 TAIL = 7  # digits at the end that two writings of one number share
 ROUNDS = 20  # rounds of message passing at most
@@ -53,11 +56,24 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
+def email_spans(text: str) -> Iterator[Span]:
+    """E-mail addresses, each found from its @; none reaches into the one before."""
+    free = 0
+    for at in re.finditer("@", text):
+        before = text[free : at.start()]
+        local = len(before) - len(before.rstrip(LOCAL_PART))
+        free = max(free, at.end())
+        if local and (domain := DOMAIN.match(text, at.end())):
+            yield at.start() - local, domain.end(), 0
+            free = domain.end()
+
+
 def pattern_spans(text: str) -> list[Span]:
-    """Matches of the four patterns that pass their checks, by start and then kind."""
-    found: list[Span] = []
-    if "@" in text:
-        found += [(m.start(), m.end(), 0) for m in EMAIL.finditer(text)]
+    """Matches of the four patterns that pass their checks, by start and then kind.
+
+    The time needed grows in proportion to the text, whatever it holds.
+    """
+    found = list(email_spans(text))
     found += [(m.start(), m.end(), 1) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = _digits(m[0])

@@ -1,5 +1,9 @@
 """Personal data on texts made up for these tests; none of it belongs to anyone."""
 
+import random
+import re
+import time
+
 import pytest
 
 from edupulse.llm import pii
@@ -67,3 +71,22 @@ def test_documents(spark, odd_documents, no_documents):
     assert got[3].spans == got[4].spans == ""
     assert {r.spans for r in pii.personal_data(odd_documents, pii.fit_field(no_documents)).collect()} == {""}
     assert pii.personal_data(no_documents, field).count() == 0
+
+
+def test_addresses_equal_those_of_one_pattern():
+    rng = random.Random(2)
+    whole = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    number = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for _ in range(30_000):
+        text = "".join(rng.choices("ab1@@.._- é", k=rng.randint(0, 25)))
+        assert list(pii.email_spans(text)) == [(*m.span(), 0) for m in whole.finditer(text)]
+        text = "".join(rng.choices("12.. a", k=rng.randint(0, 25)))
+        assert [m.span() for m in pii.IP.finditer(text)] == [m.span() for m in number.finditer(text)]
+
+
+def test_long_runs_take_seconds_at_most(field):
+    known = "Write to ann.lee@mail.example.com or call +1 (555) 010-2485, and: "
+    start = time.monotonic()
+    for run in ("9", "_", "a@", "1.", "+1 ", "-", " "):
+        assert pii.find_spans(known + run * 1_000_000, field)[0][:2] == pii.find_spans(known, field)[0]
+    assert time.monotonic() - start < 120
