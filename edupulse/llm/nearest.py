@@ -50,14 +50,14 @@ def pivot_weights(vectors: np.ndarray, pivots: np.ndarray, listed: int) -> np.nd
     return np.ascontiguousarray(weights.T)
 
 
-def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, holders: list[np.ndarray], vectors: np.ndarray, pivots: np.ndarray, k: int) -> list[np.ndarray]:
+def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, holders: list[np.ndarray], vectors: np.ndarray, pivots: np.ndarray, k: int, share: float = RERANKED) -> list[np.ndarray]:
     """For each query the ids of its best ``k`` and their cosines, as two flat arrays with a third of query places.
 
     ``vectors`` differ from each other; ``holders`` has the smallest ``k`` + 1
     ids of each, in order.
     """
     files, asked = pivot_weights(vectors, pivots, LISTED), pivot_weights(queries, pivots, LISTED).T
-    most = max(LEAST_RERANKED, int(RERANKED * len(vectors)))
+    most = max(LEAST_RERANKED, int(share * len(vectors)))
     first_ids = np.array([ids[0] for ids in holders])
     found = []
     for place, (own, weights) in enumerate(zip(query_ids, asked, strict=True)):
@@ -74,10 +74,12 @@ def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, holders: list[n
     return [np.concatenate(c) for c in zip(*found, strict=True)]
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, vector: str = "embedding") -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, vector: str = "embedding", share: float = RERANKED) -> DataFrame:
     """The ``k`` vectors of largest cosine found for each query, nearest first.
 
     ``is_query`` is a condition on vec_id; every other row is a candidate.
+    ``share`` of each block's vectors, those with the closest lists of pivots,
+    are compared exactly; 1 compares all, which finds every true neighbour.
     Returns query_id, rank (from 1), vec_id and score (cosine in double
     precision), ties by smaller vec_id, and fewer than ``k`` rows where there
     are fewer candidates. Rows with a null id take no part, nor do vectors
@@ -97,7 +99,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, vector: str = "
     # The limit also holds before the shuffle, so a vector of very many rows is no burden for one task.
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     smallest = usable.withColumn("place", place).filter(F.col("place") <= k + 1)
-    different = smallest.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).withColumn("vec_id", F.col("ids")[0])
+    different = smallest.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    different = cut_lineage(different.withColumn("vec_id", F.col("ids")[0]))
     pivots = np.array([r.vector for r in different.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()]).reshape(-1, width)
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
     queries = usable.filter(is_query)
@@ -115,7 +118,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, vector: str = "
             return schema.empty_table()
         asked, held = asked.sort_by("vec_id"), held.sort_by("vec_id")
         query_ids, holders = asked["vec_id"].to_numpy(), list(held["ids"].to_numpy())
-        place, ids, cosines = nearest_in_block(query_ids, _unit_rows(asked["vector"]), holders, _unit_rows(held["vector"]), pivots, k)
+        place, ids, cosines = nearest_in_block(query_ids, _unit_rows(asked["vector"]), holders, _unit_rows(held["vector"]), pivots, k, share)
         return pa.table([query_ids[place], ids, cosines], schema=schema)
 
     cell = ["query_block", "vector_block"]

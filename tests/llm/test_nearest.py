@@ -60,3 +60,13 @@ def test_the_most_frequent_length_counts(spark):
         frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
         found = nearest.nearest_neighbours(frame, F.lit(True), k=1)
         assert {r.query_id for r in found.collect()} == {i for i in range(30) if i % 3 != cut}
+
+
+def test_all_true_neighbours_are_found_when_everything_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_VECTORS", 700)
+    vectors = np.random.default_rng(3).normal(size=(2000, 48))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {q: [] for q in range(0, 2000, 100)}
+    for r in nearest.nearest_neighbours(frame, F.col("vec_id") % 100 == 0, share=1.0).orderBy("query_id", "rank").collect():
+        got[r.query_id].append(r.vec_id)
+    assert got == {q: _exact(np.arange(2000), vectors, q, 5)[0] for q in got}
