@@ -11,15 +11,13 @@ rows of a Parquet table, which Spark commits safely on any shared storage.
 from __future__ import annotations
 
 import json
-import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
-from string import punctuation
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +28,6 @@ from edupulse.llm.batches import text_slices
 
 BLOCK = 256
 SEGMENT_IDS = 1 << 18  # a segment is closed after this many ids
-MAX_WORDS = 600_000  # remembered encodings per Python worker; forgotten all at once when full
 BINARY_COLUMNS = ("block_starts", "bases", "widths", "packed", "exception_starts", "exception_at", "exception_ids")
 SEGMENT = pa.schema(
     [("file", pa.int32()), ("segment", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int64())]
@@ -39,18 +36,32 @@ SEGMENT = pa.schema(
 )
 #: How byte-level models write each byte: printable ones as they are, the others as the characters from 256 on.
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
-INNER_BLANK = re.compile(r"(?<=\S) (?=\S)")
-UNEVEN_SPACE = re.compile(r"\s\s")
+BYTE_OF = {chr(b): b for b in PRINTABLE} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+#: Where byte-level models cut a text before they merge: contractions, letters, digits, marks, white space.
+BYTE_LEVEL_WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class WordTokenizer:
-    """Ids of whole texts from a tokenizers file, with the encodings of repeated words reused.
+def merge_encoder(tokenizer: Tokenizer, model: dict) -> tiktoken.Encoding | None:
+    """A faster encoder with the same ids as a byte-level ``tokenizer``, or None where they might differ.
 
-    A byte-level tokenizer always starts a new word at a single blank between
-    two other characters, so the parts between such blanks are independent.
-    Tokenizers of other kinds encode each text as a whole.
+    It merges any two neighbours that together are a token, the lowest id
+    first, while the model merges listed pairs in the order of its list. Both
+    do the same if ids follow that order and every token's own text is encoded
+    as that token: two neighbours that make up a token can then only be the
+    listed pair.
     """
+    vocabulary = model["vocab"]
+    made = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    rising = all(a < b for a, b in pairwise([len(vocabulary) - len(made) - 1, *made]))
+    changed = any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    if changed or not rising or any(len(tokenizer.model.tokenize(name)) != 1 for name in vocabulary):
+        return None
+    ranks = {bytes(map(BYTE_OF.__getitem__, name)): i for name, i in vocabulary.items()}
+    return tiktoken.Encoding("merges", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
+class TextTokenizer:
+    """Ids of whole texts as a tokenizers file defines them, special strings inside texts included."""
 
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_str(definition.decode())
@@ -58,79 +69,32 @@ class WordTokenizer:
         self.tokenizer.no_truncation()
         rules = json.loads(definition)
         before = rules.get("pre_tokenizer") or {}
-        self.by_word = (
-            before.get("type") == "ByteLevel"
-            and before.get("use_regex", True)
-            and not before.get("add_prefix_space", True)
-            and not rules.get("normalizer")
-            and not any(" " in t["content"] or t["content"].isalpha() or t["lstrip"] or t["rstrip"] for t in rules.get("added_tokens", []))
-        )
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words: dict[str, bytes] = {}
-        self.marks = {"": b"", "\n": self._library(["\n"])[0]}
-
-    def _library(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _simple(self, part: str, blank: str) -> bytes | None:
-        """Ids of letters with or without marks behind them; None for anything else.
-
-        The tokenizer splits such a part between letters and marks and nowhere
-        else, so its merges can be applied to the letters directly.
-        """
-        letters = part.rstrip(punctuation)
-        if not letters.isalpha():
+        byte_level = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space", True)
+        mergeable = byte_level and not rules.get("normalizer") and rules["model"]["type"] == "BPE"
+        self.merges = merge_encoder(self.tokenizer, rules["model"]) if mergeable else None
+        self.added = [t["content"] for t in rules.get("added_tokens", [])]
+
+    def _merged(self, text: str) -> bytes | None:
+        """Ids by merging alone; None for what only the library can encode."""
+        if not self.merges or any(a in text for a in self.added):
+            return None
+        try:
+            return self.merges.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+        except ValueError:  # white space of very many characters in a row
             return None
-        marks = part[len(letters) :]
-        if marks not in self.marks:
-            self.marks[marks] = self._library([marks])[0]
-        known = self.words.get(letters) if blank else None
-        if known is None:
-            name = (blank + letters).encode().decode("latin-1").translate(BYTE_NAMES)
-            known = array("I", [t.id for t in self.tokenizer.model.tokenize(name)]).tobytes()
-        return known + self.marks[marks]
-
-    def _learn(self, new: set[str]) -> None:
-        """Remember the ids of words that follow a blank, a line break inside them being a word of its own."""
-        others = []
-        for word in new:
-            head, line_break, tail = word.partition("\n")
-            ids = self._simple(head, " ")
-            if ids and line_break:
-                ids = (after := self._simple(tail, "")) and ids + self.marks["\n"] + after
-            if ids:
-                self.words[word] = ids
-            else:
-                others.append(word)
-        self.words.update(zip(others, self._library([" " + w for w in others]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if not self.by_word:
-            return self._library(texts)
-        # Each part but the first follows a blank; the first is encoded as its text's beginning.
-        parts = [INNER_BLANK.split(t) if UNEVEN_SPACE.search(t) or t[:1].isspace() or t[-1:].isspace() else t.split(" ") for t in texts]
-        heads = [self._simple(p[0], "") for p in parts]
-        odd = [i for i, ids in enumerate(heads) if ids is None]
-        for i, ids in zip(odd, self._library([parts[i][0] for i in odd]), strict=True):
-            heads[i] = ids
-        words = [w for p in parts for w in p[1:]]
-        found = list(map(self.words.get, words))
-        if None in found:
-            if len(self.words) > MAX_WORDS:
-                self._forget()
-                found = [None] * len(words)
-            self._learn({w for w, ids in zip(words, found, strict=True) if ids is None})
-            found = [self.words[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
-        rest = iter(found)
-        return [head + b"".join(islice(rest, len(p) - 1)) for head, p in zip(heads, parts, strict=True)]
+        found = list(map(self._merged, texts))
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for i, e in zip(others, self.tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False), strict=True):
+            found[i] = np.array(e.ids, "<u4").tobytes()
+        return found
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: bytes) -> WordTokenizer:
-    return WordTokenizer(definition)
+def _tokenizer(definition: bytes) -> TextTokenizer:
+    return TextTokenizer(definition)
 
 
 def pack(ids: np.ndarray, fitting: float = 0.98) -> dict[str, bytes]:
@@ -192,8 +156,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int)
 
     Texts are ranged by doc_id before they are encoded, so each task writes
     one file of consecutive documents. A null text is an empty document; rows
-    without doc_id come first; repeated rows are written again; other columns
-    of ``docs`` are ignored whatever their names.
+    without doc_id come first; rows that share a doc_id follow each other by
+    text; repeated rows are written again; other columns of ``docs`` are
+    ignored whatever their names.
     """
     end = np.array([end_id], "<u4").tobytes()
 
@@ -221,7 +186,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int)
             yield closed()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, from_arrow_schema(SEGMENT)).write.parquet(path)
+    rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(run, from_arrow_schema(SEGMENT)).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

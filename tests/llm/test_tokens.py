@@ -1,5 +1,6 @@
 """Encoding, counting and token files against the tokenizer libraries on whole texts."""
 
+import json
 import random
 import zlib
 
@@ -61,14 +62,25 @@ def test_counting_documents(odd_documents, no_documents, pieces, library):
     assert token_counts.count_tokens(no_documents, pieces).count() == 0
 
 
-def test_word_by_word_encoding_gives_the_library_ids():
+def test_merged_ids_are_those_of_the_library():
     definition = tokenizer_file("byte_bpe_50k.json")
     whole = Tokenizer.from_str(definition.decode())
-    encoder = token_files.WordTokenizer(definition)
-    texts = _texts(3000, 25)
-    for _ in range(2):  # the second time from memory
-        got = [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)]
-        assert got == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+    encoder = token_files.TextTokenizer(definition)
+    rng = random.Random(8)
+    texts = [*_texts(3000, 25), *("".join(rng.choices("abeinst", k=30)) for _ in range(3000))]
+    texts += [c * n for c in "a=- \n" for n in (2, 3, 5, 17, 64, 1_000_000)]
+    texts += [f"a{c}b {c}1{c}. {c}" for c in map(chr, range(0x20000)) if not "\ud800" <= c <= "\udfff"]
+    got = [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)]
+    assert got == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_other_tokenizers_are_left_to_their_library():
+    rules = json.loads(tokenizer_file("byte_bpe_50k.json"))
+    rules["model"]["merges"] = rules["model"]["merges"][::-1]  # no longer in the order of ids
+    definition = json.dumps(rules).encode()
+    encoder, whole = token_files.TextTokenizer(definition), Tokenizer.from_str(definition.decode())
+    assert encoder.merges is None
+    assert np.frombuffer(encoder.encode(["the nation there"])[0], "<u4").tolist() == whole.encode("the nation there").ids
 
 
 def test_packed_ids_come_back_from_any_place():
@@ -82,6 +94,16 @@ def test_packed_ids_come_back_from_any_place():
             assert np.array_equal(token_files.unpack(segment, n // 3, n // 2), ids[n // 3 : n // 2])
 
 
+def test_documents_that_share_an_id_keep_one_order(spark, scratch_dir):
+    rows = [(1, f"text {i}") for i in range(40)]
+    found = []
+    for name, tasks in (("a", 3), ("b", 5)):
+        docs = spark.createDataFrame(random.Random(tasks).sample(rows, 40), "doc_id long, text string").repartition(tasks)
+        token_files.write_token_files(docs, f"{scratch_dir}/{name}", tokenizer_file("byte_bpe_50k.json"), end_id=0)
+        found.append([tuple(r) for r in token_files.read_token_files(spark, f"{scratch_dir}/{name}").orderBy("start").collect()])
+    assert found[0] == found[1] and len(found[0]) == 40
+
+
 def test_token_files_give_back_documents_in_order(spark, odd_documents, no_documents, scratch_dir, monkeypatch):
     monkeypatch.setattr(token_files, "SEGMENT_IDS", 1000)
     definition = tokenizer_file("byte_bpe_50k.json")
