@@ -1,8 +1,9 @@
 """Near-duplicate documents by SimHash fingerprints and a hierarchical index in Gray order.
 
-Two fingerprints that differ in at most d of 64 bits agree on at least one of
-d + 1 equal parts, so fingerprints are compared only with those that share a
-part. Inside such a group they are sorted by Gray rank, which puts similar
+Two fingerprints that differ in at most d of 64 bits agree on at least three
+of d + 3 parts, so fingerprints are compared only with those that share three
+parts: about half of all bits, so that groups stay small at any number of
+fingerprints. Inside such a group they are sorted by Gray rank, which puts similar
 ones side by side, and a tree is built over them: a node keeps the bits that
 all fingerprints below it share, without the bits its parent already holds.
 A search adds up the differences on its way down and leaves a whole subtree
@@ -13,7 +14,7 @@ members together, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,12 @@ from edupulse.llm.components import connected_components
 from edupulse.session import cut_lineage
 
 BITS = 64
+SHARED_PARTS = 3  # parts that compared fingerprints have in common
 FANOUT = 8
 GROUP_ROWS = 8192  # larger groups are compared in pairs of slices
 BUFFER_ROWS = 1 << 16  # fingerprints indexed at once inside a task
 FRONTIER = 1 << 21  # search steps held at once
+HASHES = 1 << 16  # hashes of one text whose bits are counted at once
 
 
 def _fingerprint(text: str | None, shingle_words: int) -> int:
@@ -39,7 +42,8 @@ def _fingerprint(text: str | None, shingle_words: int) -> int:
     shingles = map(b" ".join, zip(*(words[i:] for i in range(size)), strict=False))
     count = len(words) - size + 1
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), np.uint64, count)
-    set_bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.uint32)
+    rows = hashes.view(np.uint8).reshape(-1, 8)
+    set_bits = sum(np.unpackbits(rows[i : i + HASHES], axis=1).sum(axis=0, dtype=np.int64) for i in range(0, count, HASHES))
     return int(np.packbits(2 * set_bits > count).view(np.int64)[0])
 
 
@@ -139,63 +143,60 @@ def _spanning_links(codes: np.ndarray, groups: np.ndarray, max_bits: int) -> tup
     return tree.codes[tied], tree.codes[root[tied]]
 
 
+def part_masks(max_bits: int) -> list[int]:
+    """Masks of every choice of three among max_bits + 3 parts of a fingerprint, as signed numbers."""
+    edges = [BITS * i // (max_bits + SHARED_PARTS) for i in range(max_bits + SHARED_PARTS + 1)]
+    parts = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:], strict=False)]
+    return [mask - (mask >> (BITS - 1) << BITS) for mask in map(sum, combinations(parts, SHARED_PARTS))]
+
+
 def similar_fingerprints(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Links that connect all fingerprints within ``max_bits`` bits of each other.
 
     Takes different fingerprints (one long column) and returns pairs a, b of
     similar ones; following the links reaches everything that all similar
-    pairs together would reach. A part value shared by more than
-    ``GROUP_ROWS`` fingerprints is cut into slices and every two slices are
-    compared in a task of their own.
+    pairs together would reach. Each fingerprint is copied once for every
+    choice of parts (20 for three bits), whatever their number. Should more
+    than ``GROUP_ROWS`` different fingerprints share three parts, their group
+    is cut into slices and every two slices are compared in a task of their own.
     """
-    width = BITS // (max_bits + 1)
     code = F.col(fingerprints.columns[0])
-    turned = [
-        F.struct(F.lit(p).alias("part"), (F.shiftleft(code, p * width).bitwiseOR(F.shiftrightunsigned(code, BITS - p * width)) if p else code).alias("code"))
-        for p in range(max_bits + 1)
-    ]
-    rows = fingerprints.select(F.explode(F.array(*turned)).alias("r")).select("r.*")
-    rows = rows.withColumn("shared", F.shiftrightunsigned("code", BITS - width))
-    slices = F.ceil(F.col("count") * 2 / GROUP_ROWS)
-    crowded = rows.groupBy("part", "shared").count().filter(F.col("count") > GROUP_ROWS).select("part", "shared", slices.alias("slices"))
+    chosen = [F.struct(F.lit(i).alias("choice"), code.bitwiseAND(F.lit(mask)).alias("shared"), code.alias("code")) for i, mask in enumerate(part_masks(max_bits))]
+    rows = fingerprints.select(F.explode(F.array(*chosen)).alias("r")).select("r.*")
+    slices = F.when(F.col("count") > GROUP_ROWS, F.ceil(F.col("count") * 2 / GROUP_ROWS))
+    # Most fingerprints share their parts with no other and go no further.
+    groups = rows.groupBy("choice", "shared").count().filter(F.col("count") > 1).select("choice", "shared", slices.alias("slices"))
     own = F.pmod(F.xxhash64("code"), F.col("slices"))
     cells = F.transform(
         F.filter(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1), lambda s: s != own),
         lambda s: F.least(s, own) * F.col("slices") + F.greatest(s, own),
     )
-    placed = rows.join(crowded, ["part", "shared"], "left").select(
-        "part", "shared", "code", F.explode(F.when(F.col("slices").isNull(), F.array(F.lit(0).cast("long"))).otherwise(cells)).alias("cell")
+    placed = rows.join(groups, ["choice", "shared"]).select(
+        "choice", "shared", "code", F.explode(F.when(F.col("slices").isNull(), F.array(F.lit(0).cast("long"))).otherwise(cells)).alias("cell")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
 
-        def found(part: np.ndarray, group: np.ndarray, code: np.ndarray) -> pa.RecordBatch:
-            shift = (part * width).astype(np.uint64)
-            pair = _spanning_links(code, group, max_bits)
-            shift = shift[:1] if len(shift) else shift
-            back = [np.where(shift > 0, (c >> shift) | (c << (np.uint64(BITS) - shift) % np.uint64(BITS)), c) for c in pair]
-            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in back], ["a", "b"])
-
         def ready(last: bool) -> Iterator[pa.RecordBatch]:
-            part, shared, cell, code = (np.concatenate(c) for c in zip(*held, strict=True))
-            edges = np.flatnonzero((np.diff(part) != 0) | (np.diff(shared) != 0) | (np.diff(cell) != 0)) + 1
+            choice, shared, cell, code = (np.concatenate(c) for c in zip(*held, strict=True))
+            edges = np.flatnonzero((np.diff(choice) != 0) | (np.diff(shared) != 0) | (np.diff(cell) != 0)) + 1
             stop = len(code) if last else (int(edges[-1]) if len(edges) else 0)
-            group = np.searchsorted(edges, np.arange(len(code)), side="right")
-            for p in np.unique(part[:stop]):
-                of = np.flatnonzero(part[:stop] == p)
-                yield found(part[of], group[of], code[of].view(np.uint64))
-            held[:] = [(part[stop:], shared[stop:], cell[stop:], code[stop:])]
+            if stop:
+                group = np.searchsorted(edges, np.arange(stop), side="right")
+                pair = _spanning_links(code[:stop].view(np.uint64), group, max_bits)
+                yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in pair], ["a", "b"])
+            held[:] = [(choice[stop:], shared[stop:], cell[stop:], code[stop:])]
 
         for batch in batches:
-            held.append(tuple(batch.column(c).to_numpy(zero_copy_only=False) for c in ("part", "shared", "cell", "code")))
+            held.append(tuple(batch.column(c).to_numpy(zero_copy_only=False) for c in ("choice", "shared", "cell", "code")))
             if sum(len(h[0]) for h in held) >= BUFFER_ROWS:
                 yield from ready(last=False)
         if held:
             yield from ready(last=True)
 
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = placed.repartition(tasks, "part", "shared", "cell").sortWithinPartitions("part", "shared", "cell")
+    grouped = placed.repartition(tasks, "choice", "shared", "cell").sortWithinPartitions("choice", "shared", "cell")
     return grouped.mapInArrow(run, "a long, b long")
 
 
@@ -214,6 +215,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     rooted = cut_lineage(
         codes.join(linked, codes["code"] == linked["node"], "left").select("code", "first_id", F.coalesce("component", "code").alias("root"))
     )
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Written out, they are shuffled anew for the join, and a very large group can be split there.
+    names = cut_lineage(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     named = rooted.join(names, "root").select("code", "component_id")
     return marked.join(named, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")

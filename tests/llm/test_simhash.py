@@ -1,5 +1,6 @@
 """Fingerprints and their groups against comparing everything with everything."""
 
+import math
 import random
 import re
 
@@ -82,6 +83,23 @@ def test_crowded_groups_are_compared_slice_by_slice(spark, monkeypatch):
     test_links_reach_what_all_pairs_reach(spark)
 
 
+def test_similar_fingerprints_share_a_choice_of_parts():
+    rng = random.Random(9)
+    for bits in range(5):
+        masks = sh.part_masks(bits)
+        assert len(masks) == math.comb(bits + 3, 3) and all(-(1 << 63) <= m < 1 << 63 for m in masks)
+        for _ in range(300):
+            changed = sum(1 << b for b in rng.sample(range(64), bits))
+            assert any(not changed & m for m in masks)
+
+
+def test_long_texts_are_counted_in_slices(monkeypatch):
+    text = " ".join(f"w{i % 97}" for i in range(1000))
+    whole = sh._fingerprint(text, 3)
+    monkeypatch.setattr(sh, "HASHES", 7)
+    assert sh._fingerprint(text, 3) == whole
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i + 1, i) for i in range(10, 60)] + [(5, 5), (100, 101), (101, 100), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
