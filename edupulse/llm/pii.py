@@ -10,20 +10,22 @@ until they settle let a mention take the label of the datum it repeats.
 
 The weights are learned from the corpus itself. Matches teach how each kind
 looks; matches hidden from their pattern but linked to a copy of themselves
-teach how much a repetition tells. Some kinds are rare, so texts are chosen for each
-kind, and all kinds weigh the same.
+teach how much a repetition tells. Some kinds are rare, so all kinds weigh the
+same. Examples have few different forms: tasks count them over all documents,
+and only the counts are brought together.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edupulse.llm.batches import text_slices
@@ -41,9 +43,10 @@ NAME = re.compile(r"(?<![A-Za-z0-9_%+-])[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)+"
 HINT = re.compile("[@0-9]")  # no pattern matches without one of these
 TAIL = 7  # digits at the end that two writings of one number share
 ROUNDS = 20  # rounds of message passing at most
-TEXTS_PER_KIND = 500  # texts to learn each kind from, where there are so many
+MOST_DIGITS = {1: 12, 2: 19, 3: 15}  # in a datum of each kind of number
 
 Span = tuple[int, int, int]  # start, end, kind
+Example = tuple[tuple[int, ...], int, int]  # what a node shows with the labels around it, its label, the kind it teaches
 
 
 def _digits(text: str) -> str:
@@ -118,12 +121,12 @@ def skip_links(text: str, nodes: list[Span]) -> list[tuple[int, int]]:
     return links
 
 
-def _shape(text: str, span: Span) -> list[float]:
+def _shape(text: str, span: Span) -> list[int]:
     """What a node shows on its own: the pattern that matched it, and its looks."""
     content = text[span[0] : span[1]]
     count = sum(map(str.isdigit, content))
     looks = [count < 10, 10 <= count < 14, count >= 14, any(map(str.isalpha, content)), content.count(".") == 3]
-    return [float(span[2] == k) for k in range(len(KINDS))] + [float(x) for x in looks] + [1.0]
+    return [int(span[2] == k) for k in range(len(KINDS))] + [int(x) for x in looks] + [1]
 
 
 @dataclass(frozen=True)
@@ -161,33 +164,38 @@ class SkipChainField:
         return belief.argmax(axis=1)
 
 
-def train_field(texts: list[str], steps: int = 300, rate: float = 0.5, decay: float = 1e-3) -> SkipChainField:
-    """Learn the weights by pseudo-likelihood: each node's label given its looks and its neighbours' labels.
+def examples(text: str) -> Iterator[Example]:
+    """What a text teaches: each node's label given its looks and its neighbours' labels.
 
     Every match also serves with its pattern hidden: alone, it is no evidence
-    (other); linked to a copy of itself, it has the copy's label. The nodes of
-    each kind, and those that no pattern matches, have the same weight in total.
+    (other); linked to a copy of itself, it has the copy's label.
     """
-    rows, labels, kinds = [], [], []
-    width = OTHER + 1
-    one = np.eye(width)
-    for text in texts:
-        spans = pattern_spans(text)
-        nodes = sorted(spans + mentions(text, spans))
-        for i, (a, b, kind) in enumerate(nodes):
-            near = sum((one[n[2]] for n in nodes[max(0, i - 1) : i] + nodes[i + 1 : i + 2]), np.zeros(width))
-            rows.append([*_shape(text, (a, b, kind)), *near, *np.zeros(width)])
-            labels.append(kind)
-            if kind != OTHER:
-                hidden = _shape(text, (a, b, OTHER))
-                rows += [[*hidden, *near, *np.zeros(width)], [*hidden, *near, *one[kind]]]
-                labels += [OTHER, kind]
-            kinds += [kind] * (len(rows) - len(kinds))
-    size = len(KINDS) + 6
+    spans = pattern_spans(text)
+    nodes = sorted(spans + mentions(text, spans))
+    labels = range(OTHER + 1)
+    unlinked = [0] * len(labels)
+    for i, (a, b, kind) in enumerate(nodes):
+        beside = [n[2] for n in nodes[max(0, i - 1) : i] + nodes[i + 1 : i + 2]]
+        near = [beside.count(k) for k in labels]
+        yield (*_shape(text, (a, b, kind)), *near, *unlinked), kind, kind
+        if kind != OTHER:
+            hidden = _shape(text, (a, b, OTHER))
+            yield (*hidden, *near, *unlinked), OTHER, kind
+            yield (*hidden, *near, *(int(k == kind) for k in labels)), kind, kind
+
+
+def train_field(counted: Mapping[Example, int], steps: int = 300, rate: float = 0.5, decay: float = 1e-3) -> SkipChainField:
+    """Learn the weights by pseudo-likelihood from examples and how often each occurs.
+
+    The nodes of each kind, and those that no pattern matches, have the same weight in total.
+    """
+    width, size = OTHER + 1, len(KINDS) + 6
     weights = np.zeros((size + 2 * width, width))
-    if rows:
-        x, y = np.array(rows), one[labels]
-        share = 1 / np.bincount(kinds)[kinds]
+    if counted:
+        shown, labels, kinds = zip(*sorted(counted), strict=True)
+        x, y = np.array(shown, float), np.eye(width)[list(labels)]
+        counts = np.array([counted[e] for e in sorted(counted)], float)
+        share = counts / np.bincount(kinds, counts)[list(kinds)]
         share = (share / share.sum())[:, None]
         for _ in range(steps):
             odds = np.exp(x @ weights)
@@ -196,35 +204,30 @@ def train_field(texts: list[str], steps: int = 300, rate: float = 0.5, decay: fl
     return SkipChainField(looks, neighbour, repeated)
 
 
-def fit_field(docs: DataFrame, texts_per_kind: int = TEXTS_PER_KIND) -> SkipChainField:
-    """Train on ``texts_per_kind`` different texts with a match of each kind, or on all where there are fewer.
-
-    They are those with the smallest hash. Only hashes are shuffled to choose them.
-    """
+def fit_field(docs: DataFrame) -> SkipChainField:
+    """Train on the examples of all documents; at most a few thousand different ones exist, whatever the corpus."""
 
-    def kinds_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_slices(batches):
-            held = [sorted({s[2] for s in pattern_spans(t)}) if HINT.search(t) else [] for t in texts]
-            keys = np.repeat(part.column("key").to_numpy(), [len(kinds) for kinds in held])
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([k for kinds in held for k in kinds], pa.int32())], ["key", "kind"])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter(e for _, texts in text_slices(batches) for t in texts if HINT.search(t) for e in examples(t))
+        shown, labels, kinds = zip(*found, strict=True) if found else ((), (), ())
+        columns = [pa.array(shown, pa.list_(pa.int32())), pa.array(labels, pa.int32()), pa.array(kinds, pa.int32()), pa.array(list(found.values()), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["shown", "label", "kind", "times"])
 
-    keyed = docs.select(F.xxhash64("text").alias("key"), "text")
-    place = F.row_number().over(Window.partitionBy("kind").orderBy("key"))
-    matched = keyed.mapInArrow(kinds_held, "key long, kind int").distinct().withColumn("place", place)
-    keys = {r.key for r in matched.filter(F.col("place") <= texts_per_kind).collect()}
-    chosen = keyed.filter(F.col("key").isin(keys)).dropDuplicates(["key"]).orderBy("key")
-    return train_field([r.text for r in chosen.toLocalIterator()])
+    counted = docs.select("text").mapInArrow(count, "shown array<int>, label int, kind int, times long")
+    rows = counted.groupBy("shown", "label", "kind").agg(F.sum("times").alias("times")).collect()
+    return train_field({(tuple(r.shown), r.label, r.kind): r.times for r in rows})
 
 
 def find_spans(text: str, field: SkipChainField) -> tuple[list[Span], list[Span]]:
-    """Pattern matches, and the mentions that the field labels as personal data."""
+    """Pattern matches, and the mentions that the field labels as personal data of a kind that can be so long."""
     known = pattern_spans(text)
     others = mentions(text, known) if known else []
     if not others:
         return known, []
     nodes = sorted(known + others)
     labels = field.label(text, nodes)
-    return known, [(a, b, int(k)) for (a, b, kind), k in zip(nodes, labels, strict=True) if kind == OTHER and k != OTHER]
+    found = [(a, b, int(k)) for (a, b, kind), k in zip(nodes, labels, strict=True) if kind == OTHER and k != OTHER]
+    return known, [(a, b, k) for a, b, k in found if len(_digits(text[a:b])) <= MOST_DIGITS.get(k, b - a)]
 
 
 def _listed(spans: list[Span]) -> str:

@@ -89,14 +89,28 @@ def _word_pulls(model: QualityModel) -> _WordPulls:
     return _WordPulls(model)
 
 
-def train(texts: list[str], labels: list[int], epochs: int = 5, rate: float = 0.5, seed: int = 0) -> QualityModel:
-    """Fit table and softmax layer to labelled texts (0 or 1). Without examples every text scores 0.5."""
+def counted(text: Column | str) -> Column:
+    """A text's embedding rows and how often each occurs, as a struct of two arrays."""
+
+    @F.arrow_udf("rows array<long>, counts array<long>")
+    def run(texts: pa.Array) -> pa.Array:
+        found = [_counts(t.as_py() or "") for t in texts]
+        columns = [pa.array([f[i] for f in found], pa.list_(pa.int64())) for i in range(2)]
+        return pa.StructArray.from_arrays(columns, ["rows", "counts"])
+
+    return run(text)
+
+
+def train(examples: list[tuple[np.ndarray, np.ndarray]], labels: list[int], epochs: int = 5, rate: float = 0.5, seed: int = 0) -> QualityModel:
+    """Fit table and softmax layer to texts labelled 0 or 1, each given as its embedding rows and their counts.
+
+    Without examples every text scores 0.5.
+    """
     random = np.random.default_rng(seed)
     table = random.uniform(-1 / SIZE, 1 / SIZE, (BUCKETS, SIZE)).astype(np.float32)
     layer, offset = np.zeros((2, SIZE), np.float32), np.zeros(2, np.float32)
-    examples = [_counts(t) for t in texts]
-    steps = epochs * len(texts)
-    for step, at in enumerate(i for _ in range(epochs) for i in random.permutation(len(texts)).tolist()):
+    steps = epochs * len(examples)
+    for step, at in enumerate(i for _ in range(epochs) for i in random.permutation(len(examples)).tolist()):
         rows, counts = examples[at]
         shares = (counts / max(counts.sum(), 1)).astype(np.float32)
         average = shares @ table[rows]
@@ -115,11 +129,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 4000) ->
 
     ``labels`` has doc_id and quality (0 or 1). The sample takes the smallest
     hashes of doc_id, so reruns pick the same documents. Rows with a null id
-    or label, and labels without a document, are left out; a document that
-    repeats counts once.
+    or label, and labels without a document, are left out; of documents that
+    share an id, the one whose text has the smallest hash counts. Texts stay
+    on the executors: what is brought together is how often each has which
+    embedding rows, at most ``BUCKETS`` numbers for a text of any length.
     """
     usable = labels.filter("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-    found = sorted(rows.select("doc_id", "text", "quality").toLocalIterator())
-    return train([r.text for r in found], [int(r.quality) for r in found])
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    rows = rows.groupBy("doc_id", "quality").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+    found = sorted(rows.select("doc_id", "quality", counted("text").alias("found")).toLocalIterator(), key=lambda r: r.doc_id)
+    return train([(np.array(r.found.rows, np.int64), np.array(r.found.counts)) for r in found], [int(r.quality) for r in found])

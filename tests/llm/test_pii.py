@@ -3,6 +3,7 @@
 import random
 import re
 import time
+from collections import Counter
 
 import pytest
 
@@ -16,9 +17,13 @@ EXAMPLES = [
 ]
 
 
+def _learn(texts):
+    return pii.train_field(Counter(e for t in texts for e in pii.examples(t)))
+
+
 @pytest.fixture(scope="module")
 def field():
-    return pii.train_field(EXAMPLES * 5)
+    return _learn(EXAMPLES * 5)
 
 
 def _found(text, spans):
@@ -40,6 +45,11 @@ def test_a_repeated_datum_takes_the_label_of_its_match(field):
     assert _found(text + again, added) == [("phone", "555.010.2485"), ("card", "4111.1111.1111.1111"), ("email", "ann.lee")]
 
 
+def test_two_numbers_in_a_row_are_no_card(field):
+    text = "Card 4111111111111111 was charged. Batch 20240105 9876 4111111111111111 is another."
+    assert pii.find_spans(text, field) == ([(5, 21, 2)], [])
+
+
 def test_texts_without_a_match_stay_clean(field):
     for text in ("", "plain words", "numbers 1234567890123 and 555.010.2485", "ann.lee was here"):
         assert pii.find_spans(text, field) == ([], [])
@@ -51,11 +61,11 @@ REPEATED_CARD = "Card 4111111111111111 was charged. " + "Later on. " * 50 + "Was
 def test_a_rare_kind_is_learned():
     common = [f"Write to user{i}@mail.example.com or call +1 555 010 {1000 + i}, from 10.0.0.{i}." for i in range(60)]
     rare = [f"Paid with {card}." for card in ("5500005555555559", "4012888888881881", "4222222222222220")]
-    _, added = pii.find_spans(REPEATED_CARD, pii.train_field(common + rare))
+    _, added = pii.find_spans(REPEATED_CARD, _learn(common + rare))
     assert _found(REPEATED_CARD, added) == [("card", "4111.1111.1111.1111")]
 
 
-def test_texts_of_every_kind_are_chosen(spark):
+def test_a_few_cards_among_thousands_of_addresses_are_learned(spark):
     texts = [f"Item {i} costs {i % 90 + 10}, says user{i}@mail.example.com." for i in range(5000)]
     texts += ["Paid with 5500005555555559.", "Paid with 4012888888881881."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
