@@ -9,6 +9,7 @@ any other; rows that repeat both count once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from edupulse.llm import exact_dedup, mixing, piece_codec, quality, simhash
 from edupulse.llm.batches import corpus_table, shared_folder, tokenizer_file
 from edupulse.llm.jobs import PIECE_MODEL, held_out
+from edupulse.sources.tables import table_exists
 
-
-KEY = "_document_key"
+KEY, SECOND_HASH = "_document_key", "_second_hash"
 
 
 def with_key(docs: DataFrame) -> DataFrame:
@@ -36,7 +37,8 @@ def first_of_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The keyed document with the smallest doc_id of every group; ``groups`` has the key and group of each."""
     order = F.struct(F.col("doc_id").isNull(), "doc_id", KEY)
     staying = docs.select(KEY, "doc_id").join(groups, KEY).groupBy("group").agg(F.min_by(KEY, order).alias(KEY))
-    return docs.join(staying, KEY, "left_semi").dropDuplicates([KEY]).drop(KEY)
+    once = [KEY, SECOND_HASH]  # different documents may share the key by chance
+    return docs.join(staying, KEY, "left_semi").withColumn(SECOND_HASH, F.hash("doc_id", "text")).dropDuplicates(once).drop(*once)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -85,11 +87,39 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``; each result is written and read again for the next."""
-    docs = corpus_table(spark, folder, "documents")
-    place = f"{shared_folder(spark)}/corpus-{uuid4()}"
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{place}/{number}")
-        docs = spark.read.parquet(f"{place}/{number}")
+def remove_result(spark: SparkSession, path: str) -> None:
+    """Delete a stage's result that this run has written."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def stage_result(spark: SparkSession, place: str, number: int) -> tuple[str, bool]:
+    """Where a stage's result is or will be, and whether it is complete; what broke off is left aside."""
+    for attempt in count():
+        path = f"{place}/{number}-{attempt}"
+        complete = table_exists(spark, f"{path}/_SUCCESS")
+        if complete or not table_exists(spark, path):
+            return path, complete
+
+
+def run(spark: SparkSession, folder: str, place: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of ``folder``; each result is written and read again for the next.
+
+    A result is deleted once the next one is written, so that the last remains.
+    Results go to ``place``, by default a new folder inside the shared one. A run that
+    broke off goes on after its last complete stage when it is started again
+    with the same ``place`` and tables; it leaves what the first run wrote.
+    """
+    place = place or f"{shared_folder(spark)}/corpus-{uuid4()}"
+    docs, before = corpus_table(spark, folder, "documents"), None
+    results = [stage_result(spark, place, number) for number in range(len(STAGES))]
+    done = max((number for number, (_, complete) in enumerate(results) if complete), default=-1)
+    if done >= 0:
+        docs = spark.read.parquet(results[done][0])
+    for (_, stage), (path, _) in list(zip(STAGES, results, strict=True))[done + 1 :]:
+        stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
+        if before:
+            remove_result(spark, before)
+        before = path
     return docs
