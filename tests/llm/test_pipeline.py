@@ -1,7 +1,9 @@
 """The corpus pipeline from documents to token ids, on documents made up for this test."""
 
 import random
+from pathlib import Path
 
+import pytest
 import sentencepiece
 
 import corpus_pipeline
@@ -52,3 +54,38 @@ def test_the_result_decodes_to_documents(spark, scratch_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{scratch_dir}/documents.parquet").collect()}
     found = corpus_pipeline.run(spark, scratch_dir).collect()
     assert found and all(library.decode(r.ids) in texts[r.doc_id] for r in found)
+
+
+def test_a_run_that_broke_off_goes_on_after_its_last_stage(spark, scratch_dir, monkeypatch):
+    _corpus(spark, scratch_dir)
+    place, stages = f"{scratch_dir}/results", corpus_pipeline.STAGES
+    calls = []
+
+    def noted(name, stage, fails=False):
+        def step(*args):
+            calls.append(name)
+            if fails:
+                raise RuntimeError("lost")
+            return stage(*args)
+
+        return name, step
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noted(*s, fails=i == 2) for i, s in enumerate(stages)])
+    with pytest.raises(RuntimeError, match="lost"):
+        corpus_pipeline.run(spark, scratch_dir, place)
+    assert [p.name for p in Path(place).iterdir()] == ["1-0"]
+    Path(f"{place}/2-0").mkdir()  # as if the third result had been begun
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noted(*s) for s in stages])
+    resumed = corpus_pipeline.run(spark, scratch_dir, place)
+    names = [name for name, _ in stages]
+    assert calls == names[:3] + names[2:]
+    assert sorted(p.name for p in Path(place).iterdir()) == ["1-0", "2-0", "4-0"]
+    whole = corpus_pipeline.run(spark, scratch_dir)
+    assert sorted(map(str, resumed.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_no_documents(spark, scratch_dir):
+    _corpus(spark, scratch_dir)
+    for table in ("documents", "labels"):
+        spark.read.parquet(f"{scratch_dir}/{table}.parquet").limit(0).write.parquet(f"{scratch_dir}/none/{table}.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch_dir}/none").count() == 0
