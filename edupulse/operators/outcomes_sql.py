@@ -57,3 +57,19 @@ SELECT module_id, count(DISTINCT student_id) AS n_students, count(*) FILTER (WHE
   avg(score) FILTER (WHERE result) AS avg_score,
   avg(CAST(event_type = 'assignment_late' AS DOUBLE)) FILTER (WHERE event_type IN ('assignment_late', 'assignment_submit')) AS late_rate
 FROM e GROUP BY module_id"""
+
+MODEL_VERSION_OUTCOMES_SQL = """
+WITH p AS (
+  SELECT student_id, model_version, CAST(dropout_prob AS DOUBLE) AS prob, CAST(predicted_at AT TIME ZONE 'UTC' AS DATE) AS day FROM predictions
+), s AS (
+  SELECT DISTINCT student_id, coalesce(lower(trim(status)) = 'dropped_out', false) AS gone, dropout_date FROM students
+), j AS (
+  SELECT model_version, prob, CAST(gone AND dropout_date <= day + 56 AS INTEGER) AS label FROM p JOIN s USING (student_id)
+  WHERE day + 56 <= (SELECT max(day) FROM p) AND NOT (gone AND (dropout_date IS NULL OR dropout_date <= day))
+), r AS (
+  SELECT *, rank() OVER (PARTITION BY model_version ORDER BY prob) + (count(*) OVER (PARTITION BY model_version, prob) - 1) / 2.0 AS place FROM j
+)
+SELECT model_version, count(*) AS n_scored, CAST(sum(label) AS BIGINT) AS n_dropouts, avg(prob) AS mean_prob, avg(label) AS dropout_rate,
+  avg((prob - label) * (prob - label)) AS brier,
+  (sum(place) FILTER (WHERE label = 1) - sum(label) * (sum(label) + 1) / 2.0) / nullif(CAST(sum(label) * (count(*) - sum(label)) AS DOUBLE), 0) AS roc_auc
+FROM r GROUP BY model_version"""
