@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the reports on how students fare."""
 
 from edupulse.operators.features_sql import BASE, CLEAN_EVENTS_CTE
+from edupulse.operators.reports_sql import RESOLVE_ALERTS_SQL
 
 EARLY_WARNING_REPORT_SQL = """
 WITH first_alert AS (
@@ -73,3 +74,21 @@ SELECT model_version, count(*) AS n_scored, CAST(sum(label) AS BIGINT) AS n_drop
   avg((prob - label) * (prob - label)) AS brier,
   (sum(place) FILTER (WHERE label = 1) - sum(label) * (sum(label) + 1) / 2.0) / nullif(CAST(sum(label) * (count(*) - sum(label)) AS DOUBLE), 0) AS roc_auc
 FROM r GROUP BY model_version"""
+
+ALERT_FOLLOW_UP_SQL = f"""
+{BASE},
+resolved AS ({RESOLVE_ALERTS_SQL}),
+s AS (SELECT DISTINCT student_id, coalesce(lower(trim(status)) = 'dropped_out', false) AS gone, dropout_date FROM students),
+f AS (
+  SELECT student_id, lower(trim(severity)) AS severity, triggered_at, coalesce(resolved_at BETWEEN triggered_at AND triggered_at + INTERVAL 7 DAY, false) AS handled,
+    CAST(triggered_at AT TIME ZONE 'UTC' AS DATE) AS day, CAST(date_trunc('week', triggered_at AT TIME ZONE 'UTC') AS DATE) AS week
+  FROM resolved WHERE lower(trim(alert_type)) = 'dropout_risk' AND triggered_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY triggered_at, alert_id) = 1
+), k AS (
+  SELECT f.*, coalesce(gone AND dropout_date > day, false) AS has_left,
+    (SELECT coalesce(sum(login_count), 0) / 4.0 FROM weekly w WHERE w.student_id = f.student_id AND w.week_start BETWEEN f.week - 28 AND f.week - 7) AS before,
+    (SELECT coalesce(sum(login_count), 0) / 4.0 FROM weekly w WHERE w.student_id = f.student_id AND w.week_start BETWEEN f.week + 7 AND f.week + 28) AS after
+  FROM f JOIN s USING (student_id) WHERE f.week + 28 <= (SELECT max(week_start) FROM weekly)
+)
+SELECT severity, handled, count(*) AS n_students, avg(before) AS logins_before, avg(after) AS logins_after, avg(CAST(has_left AS INTEGER)) AS dropout_rate
+FROM k GROUP BY severity, handled"""

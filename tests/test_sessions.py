@@ -1,4 +1,4 @@
-"""Study sessions, shared accounts and model versions, against reference SQL and on small made-up cases."""
+"""Study sessions, shared accounts, model versions and handled alerts, against reference SQL and on small made-up cases."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from edupulse.operators import outcomes_sql, sessions, sessions_sql
+from edupulse.operators import outcomes, outcomes_sql, sessions, sessions_sql
 from edupulse.plans import outcome_jobs as jobs
 from helpers import assert_frames_match, data_dir, duck
 
@@ -14,6 +14,7 @@ CASES = [
     ("study_sessions", sessions_sql.STUDY_SESSIONS_SQL, ["student_id", "session_start"]),
     ("shared_accounts", sessions_sql.SHARED_ACCOUNTS_SQL, ["student_id"]),
     ("model_version_outcomes", outcomes_sql.MODEL_VERSION_OUTCOMES_SQL, ["model_version"]),
+    ("alert_follow_up", outcomes_sql.ALERT_FOLLOW_UP_SQL, ["severity", "handled"]),
 ]
 SCHEMA = "student_id long, event_type string, event_ts timestamp, duration_sec int"
 
@@ -41,3 +42,18 @@ def test_logins_that_touch_do_not_overlap(spark):
             (3, "login", _at(8, 0), 60), (3, "video_view", _at(8, 0), 60), (4, "login", _at(8, 0), 0), (4, "login", _at(8, 0), 60)]
     found = [tuple(r) for r in sessions.shared_accounts(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert found == [(2, 3, 75.0, 45.0, 0.6)]
+
+
+def test_idle_weeks_count_and_later_alerts_do_not(spark):
+    day = lambda n, hour=0: dt.datetime(2024, 1, 1, hour) + dt.timedelta(days=n)
+    alerts = spark.createDataFrame(
+        [(1, 1, "dropout_risk", "High ", day(30), day(37)), (2, 1, "dropout_risk", "low", day(31), None), (3, 2, "Dropout_Risk", "high", day(30), day(37, 1)),
+         (4, 3, "dropout_risk", "high", day(60), day(60)), (5, 9, "dropout_risk", "high", day(30), None), (6, 4, "inactivity", "high", day(30), None)],
+        "alert_id long, student_id long, alert_type string, severity string, triggered_at timestamp, resolved_at timestamp")
+    students = spark.createDataFrame(
+        [(1, "enrolled", None), (2, "dropped_out", day(31).date()), (3, "enrolled", None), (4, "enrolled", None)], "student_id long, status string, dropout_date date")
+    weekly = spark.createDataFrame(
+        [(1, day(0).date(), 4), (1, day(28).date(), 50), (1, day(35).date(), 6), (1, day(56).date(), 2), (3, day(63).date(), 9)],
+        "student_id long, week_start date, login_count int")
+    found = sorted(tuple(r) for r in outcomes.alert_follow_up(alerts, students, weekly).collect())
+    assert found == [("high", False, 1, 0.0, 0.0, 1.0), ("high", True, 1, 1.0, 2.0, 0.0)]
